@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrank import schemas
-from adrank.functions.days import day_text
-from adrank.operators import counts, lookups, rankings, stats
+from adrank.operators import activity, compare, counts, lookups, quality, rankings, stats
 from adrank.plans import daily
 from adrank.plans.publish import (RankingTargets, read_rankings, read_top_ctr, read_top_views,
                                   seed_targets, upsert_advertiser_days)
@@ -347,3 +346,145 @@ def stats_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stats_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return stats.stats_json(t.published_top_ctr(), t.published_top_views())
+
+
+# --- data quality ---------------------------------------------------------------
+
+def _validate(spark: SparkSession, raw: DataFrame, has_type: bool, name: str) -> DataFrame:
+    path = work_dir(spark, name)
+    split = quality.validation_split_rows(raw, has_type)
+    split.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    cols = ["advertiser_id", "product_id"] + (["type"] if has_type else [])
+    bad = spark.read.parquet(f"{path}/outcome=quarantine")
+    return bad.select(*cols, F.col("date_text").alias("date"), "ingested_at", "reason")
+
+
+def validate_ads_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split the ad-event log into clean (typed) and quarantined rows with a reason."""
+    return _validate(spark, Tables(spark, tables_dir).ads_views_raw(), True, "validate_ads_views")
+
+
+def validate_product_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split the product-view log into clean (typed) and quarantined rows with a reason."""
+    return _validate(spark, Tables(spark, tables_dir).product_views_raw(), False,
+                     "validate_product_views")
+
+
+def dirty_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nulls and unusable values per column of both logs."""
+    t = Tables(spark, tables_dir)
+    return quality.dirty_value_profile(t.ads_views_raw(), "ads_views").unionByName(
+        quality.dirty_value_profile(t.product_views_raw(), "product_views"))
+
+
+def duplicate_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ad events stored more than once with the same landing time, with copy counts."""
+    return quality.duplicate_events(Tables(spark, tables_dir).ads_views_raw())
+
+
+def advertiser_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every advertiser id seen anywhere: listed or not, and its events per log."""
+    t = Tables(spark, tables_dir)
+    return quality.advertiser_coverage(t.advertiser_ids(), t.ads_views_raw(),
+                                       t.product_views_raw())
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log and day, rows landed after the day's 06:00 UTC run had started."""
+    t = Tables(spark, tables_dir)
+    return quality.late_arrivals(t.ads_views_raw(), "ads_views").unionByName(
+        quality.late_arrivals(t.product_views_raw(), "product_views"))
+
+
+def ranking_invariants_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published advertiser-days with too many rows, repeated products or conflicting values."""
+    t = Tables(spark, tables_dir)
+    return quality.ranking_violations(rankings.as_rankings(t.published_top_ctr(),
+                                                           t.published_top_views()))
+
+
+# --- comparisons and activity -------------------------------------------------
+
+def reconcile_published_vs_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Old CTR rankings against rankings recomputed from the logs, on shared days."""
+    t = Tables(spark, tables_dir)
+    return compare.reconcile(t.published_top_ctr(),
+                             rankings.top_ctr(t.ads_views(), t.advertiser_ids()))
+
+
+def missing_publication_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Advertiser-days of May 2024 ranked from the logs but absent from the published tables."""
+    t = Tables(spark, tables_dir)
+    active = t.advertiser_ids()
+    ctr = rankings.top_ctr(t.ads_views(LOG_START, LOG_END), active)
+    views = rankings.top_views(t.product_views(LOG_START, LOG_END), active)
+    return compare.missing_publications(ctr, t.published_top_ctr(), schemas.MODEL_CTR).unionByName(
+        compare.missing_publications(views, t.published_top_views(), schemas.MODEL_VIEWS))
+
+
+def daily_advertiser_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per active advertiser and day: impressions, clicks, views, products shown, CTR."""
+    t = Tables(spark, tables_dir)
+    return activity.daily_advertiser_summary(t.ads_views(), t.product_views(), t.advertiser_ids())
+
+
+def ranking_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agreement of the CTR and views rankings per advertiser and day."""
+    t = Tables(spark, tables_dir)
+    active = t.advertiser_ids()
+    return compare.ranking_overlap(rankings.top_ctr(t.ads_views(), active),
+                                   rankings.top_views(t.product_views(), active))
+
+
+def rank_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products entering or leaving each advertiser's CTR top 20, 2024-05-02..31."""
+    t = Tables(spark, tables_dir)
+    start, end = dt.date(2024, 5, 2), LOG_END
+    ranked = rankings.top_ctr(t.ads_views(daily.data_day(start), end), t.advertiser_ids())
+    return compare.rank_movers(ranked, start, end)
+
+
+def top_product_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive days a product stayed in its advertiser's CTR top 20."""
+    t = Tables(spark, tables_dir)
+    return compare.streaks(rankings.top_ctr(t.ads_views(), t.advertiser_ids()))
+
+
+def rolling_7day_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing seven-day impressions, clicks and CTR per product, each May 2024 day."""
+    t = Tables(spark, tables_dir)
+    return activity.rolling_ctr(t.ads_views(), t.advertiser_ids(), LOG_START, LOG_END)
+
+
+def ctr_views_side_by_side(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products in both daily rankings, with both metrics and positions."""
+    t = Tables(spark, tables_dir)
+    active = t.advertiser_ids()
+    c = rankings.rank_by_ctr(counts.ctr_by_product(t.ads_views(), active), rank_col="ctr_rank")
+    v = rankings.rank_by_views(counts.views_by_product(t.product_views(), active),
+                               rank_col="views_rank")
+    return compare.side_by_side(c, v)
+
+
+def ad_to_view_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Impressions, clicks and product views side by side per product and day."""
+    t = Tables(spark, tables_dir)
+    return activity.ad_to_view_funnel(t.ads_views(), t.product_views(), t.advertiser_ids())
+
+
+def product_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First day each active advertiser's product appears in each log."""
+    t = Tables(spark, tables_dir)
+    return activity.first_seen(t.ads_views(), t.product_views(), t.advertiser_ids())
+
+
+def advertiser_event_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of all ad events held by each advertiser id."""
+    return activity.event_share(Tables(spark, tables_dir).ads_views_raw())
+
+
+def latest_published_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest published day per listed advertiser and model."""
+    t = Tables(spark, tables_dir)
+    return activity.latest_published_day(t.advertiser_ids(), t.published_top_ctr(),
+                                         t.published_top_views())
