@@ -488,3 +488,112 @@ def latest_published_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return activity.latest_published_day(t.advertiser_ids(), t.published_top_ctr(),
                                          t.published_top_views())
+
+
+# --- streaming ----------------------------------------------------------------------
+
+def _streams(spark: SparkSession, tables_dir: str, name: str):
+    from adrank.streaming import sources as ss
+    root = work_dir(spark, name)
+    ads = ss.ads_views_stream(spark, tables_dir, glob="ads_views.parquet")
+    pv = ss.product_views_stream(spark, tables_dir, glob="product_views.parquet")
+    return root, ads, pv
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def stream_ingest_ads_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land active advertisers' ad events continuously into a day-partitioned table."""
+    from adrank.streaming import jobs as sj
+    root, ads, _ = _streams(spark, tables_dir, "stream_ingest_ads_views")
+    _run(sj.ingest(ads, Tables(spark, tables_dir).advertiser_ids(), f"{root}/table",
+                   f"{root}/checkpoint"))
+    return lake.read_partitioned(spark, f"{root}/table", schemas.ADS_VIEWS_PART).select(
+        schemas.ADS_VIEWS.fieldNames())
+
+
+def stream_ingest_product_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land active advertisers' product views continuously into a day-partitioned table."""
+    from adrank.streaming import jobs as sj
+    root, _, pv = _streams(spark, tables_dir, "stream_ingest_product_views")
+    _run(sj.ingest(pv, Tables(spark, tables_dir).advertiser_ids(), f"{root}/table",
+                   f"{root}/checkpoint"))
+    return lake.read_partitioned(spark, f"{root}/table", schemas.PRODUCT_VIEWS_PART).select(
+        schemas.PRODUCT_VIEWS.fieldNames())
+
+
+def stream_ctr_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On-time impressions, clicks and CTR per product-day, each day closed after three days."""
+    from adrank.streaming import jobs as sj
+    root, ads, _ = _streams(spark, tables_dir, "stream_ctr_counts")
+    _run(sj.count_on_time(ads, Tables(spark, tables_dir).advertiser_ids(), f"{root}/table",
+                          f"{root}/checkpoint"))
+    return sj.read_ctr_counts(spark, f"{root}/table")
+
+
+def stream_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On-time views per product-day, each day closed after three days."""
+    from adrank.streaming import jobs as sj
+    root, _, pv = _streams(spark, tables_dir, "stream_view_counts")
+    _run(sj.count_on_time(pv, Tables(spark, tables_dir).advertiser_ids(), f"{root}/table",
+                          f"{root}/checkpoint"))
+    return sj.read_view_counts(spark, f"{root}/table")
+
+
+def stream_top_ctr_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's CTR top 20 per active advertiser, written once the day has closed."""
+    from adrank.streaming import jobs as sj
+    root, ads, _ = _streams(spark, tables_dir, "stream_top_ctr_daily")
+    _run(sj.rank_closed_days(ads, Tables(spark, tables_dir).advertiser_ids(), f"{root}/table",
+                             f"{root}/checkpoint"))
+    return lake.read_partitioned_or_empty(spark, f"{root}/table", schemas.TOP_CTR_TABLE).select(
+        "date", "advertiser_id", "product_id", "ctr")
+
+
+def stream_top_views_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's views top 20 per active advertiser, written once the day has closed."""
+    from adrank.streaming import jobs as sj
+    root, _, pv = _streams(spark, tables_dir, "stream_top_views_daily")
+    _run(sj.rank_closed_days(pv, Tables(spark, tables_dir).advertiser_ids(), f"{root}/table",
+                             f"{root}/checkpoint"))
+    return lake.read_partitioned_or_empty(spark, f"{root}/table", schemas.TOP_VIEWS_TABLE).select(
+        "date", "advertiser_id", "product_id", "views")
+
+
+def stream_late_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of both logs landing after their day's lateness allowance, set aside."""
+    from adrank.streaming import jobs as sj
+    root, ads, pv = _streams(spark, tables_dir, "stream_late_quarantine")
+    _run(sj.quarantine_late([sj.late_rows(ads, "ads_views"), sj.late_rows(pv, "product_views")],
+                            f"{root}/table", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/table").select(
+        "source", "advertiser_id", "product_id", "type", "date", "ingested_at")
+
+
+def stream_validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate ad events as they land; return the quarantined rows with reasons."""
+    from adrank.streaming import jobs as sj
+    root, ads, _ = _streams(spark, tables_dir, "stream_validate_events")
+    _run(sj.validate(ads, f"{root}/table", f"{root}/checkpoint"))
+    bad = spark.read.parquet(f"{root}/table").where(F.col("outcome") == "quarantine")
+    return bad.select("advertiser_id", "product_id", "type", F.col("date_text").alias("date"),
+                      "ingested_at", "reason")
+
+
+def stream_daily_summary_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A per advertiser-day summary table kept current as both logs land."""
+    from adrank.streaming import jobs as sj
+    root, ads, pv = _streams(spark, tables_dir, "stream_daily_summary_upsert")
+    _run(sj.upsert_summary(ads, pv, Tables(spark, tables_dir).advertiser_ids(), f"{root}/table",
+                           f"{root}/staging", f"{root}/checkpoint"))
+    table_schema = schemas._schema(("advertiser_id", schemas.StringType()),
+                                   ("impressions", schemas.LongType()),
+                                   ("clicks", schemas.LongType()), ("views", schemas.LongType()),
+                                   ("date", schemas.DateType()))
+    t = lake.read_partitioned(spark, f"{root}/table", table_schema)
+    return t.select("date", "advertiser_id", "impressions", "clicks", "views",
+                    F.try_divide(F.col("clicks").cast("double"), F.col("impressions")).alias("ctr"))

@@ -104,7 +104,7 @@ def upsert_advertiser_days(new_rows: DataFrame, target: str, staging: str,
     days = sorted(r[0] for r in new_rows.select("date").distinct().collect())
     if not days:
         return []
-    old = lake.read_partitioned(spark, target, schema, fmt).where(F.col("date").isin(days))
+    old = lake.read_partitioned_or_empty(spark, target, schema, fmt).where(F.col("date").isin(days))
     keys = new_rows.select("date", "advertiser_id").distinct()
     merged = old.join(keys, ["date", "advertiser_id"], "left_anti").unionByName(new_rows)
     lake.write_partitioned(merged, staging, fmt=fmt)

@@ -102,12 +102,18 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType, fmt: st
     return df.select([f.name for f in schema.fields])
 
 
-def days_present(spark: SparkSession, path: str, schema: StructType,
-                 fmt: str = "parquet") -> DataFrame:
-    """Distinct ``date`` values held by a partitioned dataset (empty if absent)."""
+def read_partitioned_or_empty(spark: SparkSession, path: str, schema: StructType,
+                              fmt: str = "parquet") -> DataFrame:
+    """Like :func:`read_partitioned`, but an absent dataset reads as no rows."""
     try:
-        return read_partitioned(spark, path, schema, fmt).select("date").distinct()
-    except Exception as exc:  # a target that does not exist yet holds no day
+        return read_partitioned(spark, path, schema, fmt)
+    except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], "date date")
+            return spark.createDataFrame([], schema)
         raise
+
+
+def days_present(spark: SparkSession, path: str, schema: StructType,
+                 fmt: str = "parquet") -> DataFrame:
+    """Distinct ``date`` values held by a partitioned dataset (empty if absent)."""
+    return read_partitioned_or_empty(spark, path, schema, fmt).select("date").distinct()

@@ -1,0 +1,64 @@
+"""State functions run inside executors by ``applyInPandasWithState``.
+
+This module depends only on the standard library and pandas, and it is
+pickled by value, so executors run it without having the package installed.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
+def deadline_ms(day: dt.date, allowance_days: int) -> int:
+    """Epoch milliseconds of 00:00 UTC on ``day + allowance_days + 1``."""
+    close = dt.datetime.combine(day, dt.time()) + dt.timedelta(days=allowance_days + 1)
+    return int((close - _EPOCH).total_seconds() * 1000)
+
+
+def closing_counter(metrics: list[str], allowance_days: int):
+    """Per (date, advertiser_id): sum ``metrics`` per product; emit them once the day closes.
+
+    The state holds one array of products and one array per metric, so one
+    call handles all of an advertiser-day's rows in a micro-batch with a
+    vectorized groupby.  Rows of a day that is already past the watermark
+    (it was emitted) are ignored as too late, so a day is never revised.
+    """
+    out_cols = ["date", "advertiser_id", "product_id"] + metrics
+
+    def count(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        day, advertiser = key[0], key[1]
+        if state.hasTimedOut:
+            products, *values = state.get
+            state.remove()
+            out = pd.DataFrame({"product_id": list(products)})
+            for m, v in zip(metrics, values):
+                out[m] = pd.Series(list(v), dtype="int64")
+            out.insert(0, "advertiser_id", advertiser)
+            out.insert(0, "date", day)
+            yield out[out_cols]
+            return
+        deadline = deadline_ms(day, allowance_days)
+        if deadline <= state.getCurrentWatermarkMs():
+            for _ in batches:
+                pass
+            return
+        parts = [pdf.groupby("product_id")[metrics].sum() for pdf in batches]
+        if state.exists:
+            products, *values = state.get
+            parts.append(pd.DataFrame({m: list(v) for m, v in zip(metrics, values)},
+                                      index=pd.Index(list(products), name="product_id")))
+        totals = pd.concat(parts).groupby(level=0).sum()
+        state.update(tuple([totals.index.tolist()]
+                           + [totals[m].astype("int64").tolist() for m in metrics]))
+        state.setTimeoutTimestamp(deadline)
+
+    return count
+
+
+cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
