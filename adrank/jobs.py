@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrank import schemas
-from adrank.operators import activity, compare, counts, lookups, quality, rankings, stats
+from adrank.operators import (activity, approx, compare, counts, lookups, models, quality,
+                              rankings, scoring, stats)
 from adrank.plans import daily
 from adrank.plans.publish import (RankingTargets, read_rankings, read_top_ctr, read_top_views,
                                   seed_targets, upsert_advertiser_days)
@@ -597,3 +598,67 @@ def stream_daily_summary_upsert(spark: SparkSession, tables_dir: str) -> DataFra
     t = lake.read_partitioned(spark, f"{root}/table", table_schema)
     return t.select("date", "advertiser_id", "impressions", "clicks", "views",
                     F.try_divide(F.col("clicks").cast("double"), F.col("impressions")).alias("ctr"))
+
+
+# --- approximate, scored and learned ----------------------------------------------
+
+def approx_distinct_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct products advertised per active advertiser and day (HLL++)."""
+    t = Tables(spark, tables_dir)
+    return approx.approx_distinct_products(t.ads_views(), t.advertiser_ids())
+
+
+def approx_ctr_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of daily product CTR per active advertiser."""
+    t = Tables(spark, tables_dir)
+    return approx.approx_ctr_quantiles(t.ads_views(), t.advertiser_ids())
+
+
+def approx_heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products drawing at least 0.5% of all counted product views."""
+    t = Tables(spark, tables_dir)
+    return approx.heavy_hitter_products(t.product_views(), t.advertiser_ids())
+
+
+def sampled_ctr_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per advertiser-day CTR estimated from a 10% sample of ad events."""
+    t = Tables(spark, tables_dir)
+    return approx.sampled_ctr(t.ads_views(), t.advertiser_ids())
+
+
+def top_ctr_smoothed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 20 per advertiser-day by CTR shrunk toward the advertiser's Beta prior."""
+    t = Tables(spark, tables_dir)
+    return scoring.top_ctr_smoothed(t.ads_views(), t.advertiser_ids())
+
+
+def top_ctr_wilson(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 20 per advertiser-day by the lower Wilson bound of CTR."""
+    t = Tables(spark, tables_dir)
+    return scoring.top_ctr_wilson(t.ads_views(), t.advertiser_ids())
+
+
+def ctr_click_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click model on advertiser, product and weekday; products scored by predicted CTR."""
+    t = Tables(spark, tables_dir)
+    active = t.advertiser_ids()
+    model, auc = models.train_click_model(t.ads_views(), active)
+    return models.score_products(model, t.ads_views(), active).withColumn(
+        "heldout_auc", F.lit(auc))
+
+
+def views_forecast_next_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast of each active advertiser's product views for 2024-06-01."""
+    t = Tables(spark, tables_dir)
+    return models.forecast_next_day_views(t.product_views(LOG_START, LOG_END), t.advertiser_ids(),
+                                          LOG_START, LOG_END)
+
+
+def product_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four k-means segments of products by impressions, CTR and views per day."""
+    t = Tables(spark, tables_dir)
+    days = (LOG_END - LOG_START).days + 1
+    profiles = models.product_profiles(t.ads_views(LOG_START, LOG_END),
+                                       t.product_views(LOG_START, LOG_END), t.advertiser_ids(),
+                                       days)
+    return models.segment_products(profiles)

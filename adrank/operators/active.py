@@ -27,6 +27,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def broadcast_per_advertiser(df: DataFrame, advertiser_ids: DataFrame,
+                             max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df``, which holds at most one row per listed advertiser,
+    when the allow-list itself is within ``max_rows`` (checked on the list,
+    which is cheap, rather than on ``df``, which may be costly to compute).
+    """
+    n = advertiser_ids.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
 def active_ids(advertiser_ids: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """The allow-list as a join side: one column, size-checked broadcast."""
     return bounded_broadcast(advertiser_ids.select("advertiser_id"), max_rows)
