@@ -59,7 +59,7 @@ def sampled_ctr(ads_views: DataFrame, advertiser_ids: DataFrame, fraction: float
 
     Each event is kept with probability ``fraction``; totals are scaled back
     by 1 / fraction and ``ctr_stderr`` is the binomial standard error of the
-    sampled ratio.  Sampling is the feature here: only the sampled rows
+    sampled ratio (both null when no impression was sampled).  Sampling is the feature here: only the sampled rows
     reach the aggregate.
     """
     rows = countable(ads_views, advertiser_ids).where(F.col("type").isin(IMPRESSION, CLICK))
@@ -74,5 +74,5 @@ def sampled_ctr(ads_views: DataFrame, advertiser_ids: DataFrame, fraction: float
         (n / F.lit(fraction)).alias("est_impressions"),
         (F.col("sample_clicks") / F.lit(fraction)).alias("est_clicks"),
         p.alias("est_ctr"),
-        F.sqrt(F.least(p, F.lit(1.0)) * (F.lit(1.0) - F.least(p, F.lit(1.0))) / n)
+        F.sqrt(F.try_divide(F.least(p, F.lit(1.0)) * (F.lit(1.0) - F.least(p, F.lit(1.0))), n))
         .alias("ctr_stderr"))

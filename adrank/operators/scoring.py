@@ -20,11 +20,18 @@ K = 20
 
 def top_ctr_wilson(ads_views: DataFrame, advertiser_ids: DataFrame, k: int = K,
                    z: float = 1.96) -> DataFrame:
-    """Top ``k`` per advertiser-day by the lower Wilson bound of CTR."""
+    """Top ``k`` per advertiser-day by the lower Wilson bound of CTR.
+
+    The order uses the score rounded to 12 decimals: the bound of a product
+    without clicks is exactly 0 in exact arithmetic but floating-point
+    leaves noise of about 1e-17, which must not decide ties; equal scores
+    then go to the smallest product_id.
+    """
     c = ctr_by_product(ads_views, advertiser_ids).withColumn(
         "score", wilson_lower_bound("clicks", "impressions", z))
-    return top_k_per_group(c, ["date", "advertiser_id"], [F.desc("score"), F.asc("product_id")],
-                           k).select(*KEY, "impressions", "clicks", "score")
+    order = [F.desc(F.round("score", 12)), F.asc("product_id")]
+    return top_k_per_group(c, ["date", "advertiser_id"], order, k).select(
+        *KEY, "impressions", "clicks", "score")
 
 
 def advertiser_priors(ctr_rows: DataFrame) -> DataFrame:
