@@ -40,14 +40,20 @@ def rank_movers(top_ctr: DataFrame, start: dt.date | str, end: dt.date | str) ->
     """Products entering or leaving an advertiser's ranking from D-1 to D, D in [start, end].
 
     Each day's set is compared with the set of the previous calendar day
-    (empty when missing): yesterday's rows are re-dated to today and
-    flagged, then one aggregate per key tells which side holds it.
+    (empty when missing).  Every ranking row is emitted twice in one pass,
+    flagged as "now" on its own day and as "before" on the next day; one
+    aggregate per key then tells which side holds it.
     """
     s, e = F.lit(to_day(start)), F.lit(to_day(end))
-    today = _flagged(top_ctr, 1, 0).where(F.col("date").between(s, e))
-    yesterday = _flagged(top_ctr, 0, 1, F.date_add("date", 1)).where(F.col("date").between(s, e))
-    per_key = today.unionByName(yesterday).groupBy(*KEY).agg(
-        F.max("a").alias("now"), F.max("b").alias("before"))
+    sides = F.array(
+        F.struct(F.col("date").alias("day"), F.lit(1).alias("now"), F.lit(0).alias("before")),
+        F.struct(F.date_add("date", 1).alias("day"), F.lit(0).alias("now"),
+                 F.lit(1).alias("before")))
+    rows = (top_ctr.select("advertiser_id", "product_id", F.explode(sides).alias("s"))
+            .select(F.col("s.day").alias("date"), "advertiser_id", "product_id", "s.now",
+                    "s.before")
+            .where(F.col("date").between(s, e)))
+    per_key = rows.groupBy(*KEY).agg(F.max("now").alias("now"), F.max("before").alias("before"))
     change = (F.when((F.col("now") == 1) & (F.col("before") == 0), F.lit("entered"))
               .when((F.col("now") == 0) & (F.col("before") == 1), F.lit("left")))
     return per_key.select(*KEY, change.alias("change")).where(F.col("change").isNotNull())
@@ -86,10 +92,13 @@ def reconcile(published_top_ctr: DataFrame, computed_top_ctr: DataFrame,
     Statuses: 'different' (same key, other ctr), 'published_only',
     'computed_only'.  The computed side has one row per key, so the full
     outer join on the key cannot multiply rows; both sides are first cut to
-    the days they share (a day list, bounded by the calendar).
+    the days they share (a day list, bounded by the calendar).  The computed
+    ranking is used three times, so it is checkpointed once (a small table:
+    at most k rows per advertiser-day) instead of being recomputed from the
+    logs for each use.
     """
     pub = published_top_ctr.select(*KEY, F.col("ctr").alias("published_ctr")).distinct()
-    comp = computed_top_ctr.select(*KEY, F.col("ctr").alias("computed_ctr"))
+    comp = computed_top_ctr.select(*KEY, F.col("ctr").alias("computed_ctr")).checkpoint()
     shared = (pub.select("date").distinct()
               .join(comp.select("date").distinct(), "date", "inner"))
     shared = bounded_broadcast(shared, 100_000)

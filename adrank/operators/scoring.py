@@ -55,9 +55,11 @@ def top_ctr_smoothed(ads_views: DataFrame, advertiser_ids: DataFrame, k: int = K
 
     smoothed = (clicks + alpha) / (impressions + alpha + beta).  The prior
     table has one row per active advertiser and is broadcast when the allow-list
-    is within the broadcast bound.
+    is within the broadcast bound.  The product-day counts feed both the
+    priors and the ranking, so they are checkpointed once and the logs are
+    scanned once.
     """
-    c = ctr_by_product(ads_views, advertiser_ids)
+    c = ctr_by_product(ads_views, advertiser_ids).checkpoint()
     priors = broadcast_per_advertiser(advertiser_priors(c), advertiser_ids)
     s = c.join(priors, "advertiser_id").withColumn(
         "smoothed_ctr", (F.col("clicks") + F.col("prior_alpha"))
