@@ -662,3 +662,15 @@ def product_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        t.product_views(LOG_START, LOG_END), t.advertiser_ids(),
                                        days)
     return models.segment_products(profiles)
+
+
+def new_products_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products seen and products seen for the first time, per active advertiser and day."""
+    t = Tables(spark, tables_dir)
+    return activity.new_products_per_day(t.ads_views(), t.product_views(), t.advertiser_ids())
+
+
+def ctr_drop_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product-days whose CTR fell below half of the previous seven days' CTR."""
+    t = Tables(spark, tables_dir)
+    return activity.ctr_drop_alerts(t.ads_views(), t.advertiser_ids())

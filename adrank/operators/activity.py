@@ -110,3 +110,54 @@ def latest_published_day(advertiser_ids: DataFrame, top_ctr: DataFrame,
     v = top_views.groupBy("advertiser_id").agg(F.max("date").alias("last_views_day"))
     return (ids.join(c, "advertiser_id", "left").join(v, "advertiser_id", "left")
             .select("advertiser_id", "last_ctr_day", "last_views_day"))
+
+
+def new_products_per_day(ads_views: DataFrame, product_views: DataFrame,
+                         advertiser_ids: DataFrame) -> DataFrame:
+    """Per active advertiser and day: products seen, and products seen for the first time.
+
+    A product is seen on a day when it has a counted row of either log that
+    day.  The distinct product-days are checkpointed once, then folded twice:
+    per advertiser-day, and per product to its first day.
+    """
+    k = ["date", "advertiser_id", "product_id"]
+    seen = (countable(ads_views, advertiser_ids).select(*k)
+            .unionByName(countable(product_views, advertiser_ids).select(*k))
+            .distinct().checkpoint())
+    per_day = seen.groupBy("date", "advertiser_id").agg(F.count(F.lit(1)).alias("products_seen"))
+    first = (seen.groupBy("advertiser_id", "product_id").agg(F.min("date").alias("date"))
+             .groupBy("date", "advertiser_id").agg(F.count(F.lit(1)).alias("new_products")))
+    return (per_day.join(first, ["date", "advertiser_id"], "left")
+            .select("date", "advertiser_id", "products_seen",
+                    F.coalesce("new_products", F.lit(0)).cast("bigint").alias("new_products")))
+
+
+def ctr_drop_alerts(ads_views: DataFrame, advertiser_ids: DataFrame, days: int = 7,
+                    ratio_below: float = 0.5, min_impressions: int = 20,
+                    min_trailing_impressions: int = 50) -> DataFrame:
+    """Product-days whose CTR fell below ``ratio_below`` times the trailing CTR.
+
+    The trailing CTR covers the ``days`` days before the day (not the day
+    itself).  Both sides need enough impressions to matter.  Daily counts are
+    spread to the following ``days`` days (a fixed fan-out) and summed with
+    the day's own counts in one aggregate, so no join is needed.
+    """
+    daily = ad_counts(ads_views, advertiser_ids)
+    own = daily.select(*KEY, "impressions", "clicks", _zero("trailing_impressions"),
+                       _zero("trailing_clicks"))
+    spread = daily.select(
+        F.explode(F.sequence(F.date_add("date", 1), F.date_add("date", days))).alias("date"),
+        "advertiser_id", "product_id", _zero("impressions"), _zero("clicks"),
+        F.col("impressions").alias("trailing_impressions"),
+        F.col("clicks").alias("trailing_clicks"))
+    sums = own.unionByName(spread).groupBy(*KEY).agg(
+        *[F.sum(c).cast("bigint").alias(c)
+          for c in ("impressions", "clicks", "trailing_impressions", "trailing_clicks")])
+    out = sums.where((F.col("impressions") >= min_impressions)
+                     & (F.col("trailing_impressions") >= min_trailing_impressions)
+                     & (F.col("trailing_clicks") > 0))
+    out = out.withColumn("ctr", F.col("clicks").cast("double") / F.col("impressions")).withColumn(
+        "trailing_ctr", F.col("trailing_clicks").cast("double") / F.col("trailing_impressions"))
+    return (out.where(F.col("ctr") < F.lit(ratio_below) * F.col("trailing_ctr"))
+            .select(*KEY, "impressions", "clicks", "ctr", "trailing_impressions",
+                    "trailing_clicks", "trailing_ctr"))
