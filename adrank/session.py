@@ -8,6 +8,7 @@ sub-folder, and nothing here ever deletes a folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,18 +46,21 @@ def build_session(app_name: str = "adrank", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises if the cluster names none: a machine-local temporary folder would
-    not survive the loss of an executor, so the library never invents one.
+    On a cluster it must be set: a machine-local folder would not survive
+    the loss of an executor, so the library refuses to invent one.  Only a
+    local-mode session without the setting gets a fresh temporary folder,
+    which also becomes its checkpoint directory.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = (spark.conf.get("spark.checkpoint.dir", None)
+            or sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir())
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder)")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "(for example an HDFS or object-store folder)")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="adrank-checkpoint-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

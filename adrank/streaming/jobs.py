@@ -30,6 +30,7 @@ from adrank.streaming.state import closing_counter
 
 ALLOWANCE_DAYS = 3
 WATERMARK_DELAY = "1 hour"
+STATE_BUCKETS = 4
 KEY = ["date", "advertiser_id", "product_id"]
 
 CTR_COUNTS = StructType([StructField("date", DateType()), StructField("advertiser_id", StringType()),
@@ -124,15 +125,19 @@ def closed_day_counts(rows: DataFrame, allowance_days: int = ALLOWANCE_DAYS) ->
 
     ``rows`` come from :func:`on_time_rows`, which declares the watermark.
 
-    State is kept per advertiser-day (its products and their counts), which
-    is bounded by the advertiser's catalog, not by the number of events.
+    State is kept per advertiser-day and product bucket (a hash of the
+    product id): the products of one bucket and their counts, bounded by the
+    advertiser's catalog, not by the number of events.  The buckets split a
+    hot advertiser's rows over ``STATE_BUCKETS`` tasks; all buckets of a day
+    share its deadline, so the day still closes in one micro-batch.
     """
     is_ctr = "impressions" in rows.columns
     metrics = ["impressions", "clicks"] if is_ctr else ["views"]
     schema = CTR_COUNTS if is_ctr else VIEW_COUNTS
     state = StructType([StructField("products", ArrayType(StringType()))]
                        + [StructField(m, ArrayType(LongType())) for m in metrics])
-    return (rows.groupBy("date", "advertiser_id")
+    bucket = F.pmod(F.xxhash64("product_id"), F.lit(STATE_BUCKETS))
+    return (rows.withColumn("bucket", bucket).groupBy("date", "advertiser_id", "bucket")
             .applyInPandasWithState(closing_counter(metrics, allowance_days), schema, state,
                                     "append", GroupStateTimeout.EventTimeTimeout))
 

@@ -1,6 +1,6 @@
 """State functions run inside executors by ``applyInPandasWithState``.
 
-This module depends only on the standard library and pandas, and it is
+This module depends only on the standard library, numpy and pandas, and it is
 pickled by value, so executors run it without having the package installed.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
@@ -22,40 +23,50 @@ def deadline_ms(day: dt.date, allowance_days: int) -> int:
 
 
 def closing_counter(metrics: list[str], allowance_days: int):
-    """Per (date, advertiser_id): sum ``metrics`` per product; emit them once the day closes.
+    """Per (date, advertiser_id, bucket): sum ``metrics`` per product; emit once the day closes.
 
-    The state holds one array of products and one array per metric, so one
-    call handles all of an advertiser-day's rows in a micro-batch with a
-    vectorized groupby.  Rows of a day that is already past the watermark
-    (it was emitted) are ignored as too late, so a day is never revised.
+    The state holds one list of products and one list per metric.  Each
+    chunk is folded with ``numpy.unique`` and ``bincount`` and merged into a
+    dict, which keeps the per-call cost low when there are many small
+    groups.  Rows of a day that is already past the watermark (it was
+    emitted) are ignored as too late, so a day is never revised.
     """
-    out_cols = ["date", "advertiser_id", "product_id"] + metrics
+    n_metrics = len(metrics)
 
     def count(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         day, advertiser = key[0], key[1]
         if state.hasTimedOut:
             products, *values = state.get
             state.remove()
-            out = pd.DataFrame({"product_id": list(products)})
+            n = len(products)
+            out = {"date": [day] * n, "advertiser_id": [advertiser] * n,
+                   "product_id": list(products)}
             for m, v in zip(metrics, values):
-                out[m] = pd.Series(list(v), dtype="int64")
-            out.insert(0, "advertiser_id", advertiser)
-            out.insert(0, "date", day)
-            yield out[out_cols]
+                out[m] = np.asarray(v, dtype="int64")
+            yield pd.DataFrame(out)
             return
         deadline = deadline_ms(day, allowance_days)
         if deadline <= state.getCurrentWatermarkMs():
             for _ in batches:
                 pass
             return
-        parts = [pdf.groupby("product_id")[metrics].sum() for pdf in batches]
+        totals: dict = {}
         if state.exists:
             products, *values = state.get
-            parts.append(pd.DataFrame({m: list(v) for m, v in zip(metrics, values)},
-                                      index=pd.Index(list(products), name="product_id")))
-        totals = pd.concat(parts).groupby(level=0).sum()
-        state.update(tuple([totals.index.tolist()]
-                           + [totals[m].astype("int64").tolist() for m in metrics]))
+            for i, p in enumerate(products):
+                totals[p] = [int(v[i]) for v in values]
+        for pdf in batches:
+            uniq, inv = np.unique(pdf["product_id"].to_numpy(dtype=object), return_inverse=True)
+            sums = [np.bincount(inv, weights=pdf[m].to_numpy(dtype="float64"),
+                                minlength=len(uniq)) for m in metrics]
+            for i, p in enumerate(uniq):
+                acc = totals.get(p)
+                if acc is None:
+                    acc = totals[p] = [0] * n_metrics
+                for j in range(n_metrics):
+                    acc[j] += int(sums[j][i])
+        keys = list(totals)
+        state.update(tuple([keys] + [[totals[p][j] for p in keys] for j in range(n_metrics)]))
         state.setTimeoutTimestamp(deadline)
 
     return count

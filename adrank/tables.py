@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from adrank import schemas
+from adrank.session import checkpoint_root
 from adrank.sources import logs, published
 
 
@@ -21,6 +22,7 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
                  ext: str | None = None):
         self.spark = spark
+        checkpoint_root(spark)  # jobs checkpoint and write under it
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.ext = fmt if ext is None else ext
