@@ -13,28 +13,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest allow-list broadcast without question: 2 million ids of up to a few
-# dozen bytes stay well below executor memory.
+# Bounds for broadcasting a side without question: 2 million rows and 64 MiB of
+# column data, far below executor memory.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+def _size(df: DataFrame, max_rows: int) -> tuple[int, int]:
+    """(rows, approximate bytes) of at most ``max_rows + 1`` rows of ``df``.
+
+    Text columns count their UTF-8 length, other columns 8 bytes.
+    """
+    widths = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if f.dataType.typeName() == "string"
+              else F.lit(8) for f in df.schema.fields]
+    row_bytes = widths[0]
+    for w in widths[1:]:
+        row_bytes = row_bytes + w
+    n, b = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(row_bytes)).first()
+    return int(n), int(b or 0)
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                      max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows and ``max_bytes``, else ``df``.
 
     The check reads at most ``max_rows + 1`` rows of a small table.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    n, b = _size(df, max_rows)
+    return F.broadcast(df) if n <= max_rows and b <= max_bytes else df
 
 
 def broadcast_per_advertiser(df: DataFrame, advertiser_ids: DataFrame,
-                             max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df``, which holds at most one row per listed advertiser,
-    when the allow-list itself is within ``max_rows`` (checked on the list,
-    which is cheap, rather than on ``df``, which may be costly to compute).
+                             max_rows: int = MAX_BROADCAST_ROWS,
+                             max_bytes: int = MAX_BROADCAST_BYTES,
+                             extra_bytes_per_row: int = 32) -> DataFrame:
+    """Broadcast ``df``, which holds at most one row per listed advertiser, when the
+    allow-list is within the bounds (checked on the list, which is cheap, rather
+    than on ``df``, which may be costly to compute); ``extra_bytes_per_row``
+    accounts for ``df``'s other columns.
     """
-    n = advertiser_ids.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    n, b = _size(advertiser_ids.select("advertiser_id"), max_rows)
+    fits = n <= max_rows and b + n * extra_bytes_per_row <= max_bytes
+    return F.broadcast(df) if fits else df
 
 
 def active_ids(advertiser_ids: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

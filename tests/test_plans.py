@@ -42,3 +42,23 @@ def test_both_counts_come_from_one_aggregate(spark):
     t = Tables(spark, data_dir("sf0.001"))
     p = plan(counts.ctr_by_product(t.ads_views(), t.advertiser_ids()))
     assert p.count("Exchange hashpartitioning") == 1
+
+
+def test_broadcast_only_within_bounds(spark):
+    from adrank.operators.active import bounded_broadcast
+    ids = spark.createDataFrame([("A",), ("B",), ("C",)], "advertiser_id string")
+    log = spark.range(100).selectExpr("CASE WHEN id % 2 = 0 THEN 'A' ELSE 'Z' END AS advertiser_id")
+    small = plan(log.join(bounded_broadcast(ids), "advertiser_id", "left_semi"))
+    assert "BroadcastHashJoin" in small
+    too_many = bounded_broadcast(ids, max_rows=2)
+    too_big = bounded_broadcast(ids, max_bytes=2)
+    for side in (too_many, too_big):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            side.explain(True)
+        assert "strategy=broadcast" not in out.getvalue()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        bounded_broadcast(ids).explain(True)
+    assert "strategy=broadcast" in out.getvalue()
+    assert log.join(too_many, "advertiser_id", "left_semi").count() == 50
