@@ -60,7 +60,7 @@ def _snapshot_ads(spark: SparkSession, t: Tables, start: dt.date, end: dt.date,
                   name: str) -> DataFrame:
     snaps = _snapshots(spark, name)
     rows = daily.filter_events(t.ads_views(start, end), t.advertiser_ids(), start, end)
-    lake.replace_days(rows, snaps.ads_views, daily.day_span(start, end))
+    lake.replace_days(rows, snaps.ads_views, daily.day_span(start, end), cache=False)
     return lake.read_partitioned(spark, snaps.ads_views, schemas.ADS_VIEWS_PART, start=start,
                                  end=end).select(schemas.ADS_VIEWS.fieldNames())
 
@@ -77,7 +77,7 @@ def filter_product_views_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     snaps = _snapshots(spark, "filter_product_views_day")
     rows = daily.filter_events(t.product_views(day, day), t.advertiser_ids(), day)
-    lake.replace_days(rows, snaps.product_views, [day])
+    lake.replace_days(rows, snaps.product_views, [day], cache=False)
     return lake.read_partitioned(spark, snaps.product_views, schemas.PRODUCT_VIEWS_PART,
                                  start=day, end=day).select(schemas.PRODUCT_VIEWS.fieldNames())
 

@@ -67,12 +67,12 @@ def write_snapshots(sources: Tables, snapshots: SnapshotTargets, start: dt.date
     active = sources.advertiser_ids()
     if schemas.MODEL_CTR in models:
         lake.replace_days(filter_events(sources.ads_views(start, end), active, start, end),
-                          snapshots.ads_views, days, snapshots.fmt)
+                          snapshots.ads_views, days, snapshots.fmt, cache=False)
         ads = lake.read_partitioned(spark, snapshots.ads_views, schemas.ADS_VIEWS_PART,
                                     snapshots.fmt, start, end)
     if schemas.MODEL_VIEWS in models:
         lake.replace_days(filter_events(sources.product_views(start, end), active, start, end),
-                          snapshots.product_views, days, snapshots.fmt)
+                          snapshots.product_views, days, snapshots.fmt, cache=False)
         pv = lake.read_partitioned(spark, snapshots.product_views, schemas.PRODUCT_VIEWS_PART,
                                    snapshots.fmt, start, end)
     return ads, pv

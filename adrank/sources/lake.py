@@ -49,30 +49,35 @@ def day_partition(path: str, day: dt.date | str) -> str:
 
 
 def replace_days(df: DataFrame, path: str, days: Iterable[dt.date | str], fmt: str = "parquet",
-                 sort_by: Iterable[str] = ("advertiser_id",)) -> list[dt.date]:
+                 sort_by: Iterable[str] = ("advertiser_id",), cache: bool = True) -> list[dt.date]:
     """Make the ``date`` partitions of ``days`` in ``path`` hold exactly ``df``.
 
-    ``df`` must only contain rows of ``days``.  It is persisted so the plan
-    runs once for both the write and the list of days that came out empty;
-    those days' partitions are overwritten with no rows.  Returns the empty
-    days.
+    ``df`` must only contain rows of ``days``.  The days that came out empty
+    have their partitions overwritten with no rows.  Finding them needs the
+    distinct days of ``df``: with ``cache`` (for small results that are
+    costly to compute, such as rankings) ``df`` is persisted so its plan runs
+    once; without it (for large row sets such as snapshots of raw events)
+    the days are found by a separate narrow query that reads only the
+    columns the day test needs, and nothing large is cached.  Returns the
+    empty days.
     """
     wanted = sorted({to_day(d) for d in days})
     spark = df.sparkSession
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    data = df.persist(StorageLevel.MEMORY_AND_DISK) if cache else df
     try:
-        present = {r[0] for r in cached.select("date").distinct().collect()}
+        present = {r[0] for r in data.select("date").distinct().collect()}
         stray = present - set(wanted)
         if stray:
             raise ValueError(f"rows outside the requested days: {sorted(stray)[:5]}")
         if present:
-            write_partitioned(cached, path, ("date",), fmt, sort_by)
+            write_partitioned(data, path, ("date",), fmt, sort_by)
         empty = [d for d in wanted if d not in present]
         if empty:
-            clear_days(spark, path, empty, cached.drop("date").schema, fmt)
+            clear_days(spark, path, empty, data.drop("date").schema, fmt)
         return empty
     finally:
-        cached.unpersist()
+        if cache:
+            data.unpersist()
 
 
 def clear_days(spark: SparkSession, path: str, days: Iterable[dt.date | str],
