@@ -138,3 +138,24 @@ def test_segments_cover_every_product_once(spark):
     out = jobs.product_segments(spark, data_dir("sf0.01")).toPandas()
     assert not out.duplicated(["advertiser_id", "product_id"]).any()
     assert set(out.segment) <= {0, 1, 2, 3} and out.segment.nunique() >= 2
+
+
+def test_forecast_beats_last_day_on_a_held_out_day(spark):
+    import datetime as dt
+
+    from adrank.operators import models
+    from adrank.tables import Tables
+    t = Tables(spark, data_dir("sf0.1"))
+    start, end = dt.date(2024, 5, 1), dt.date(2024, 5, 30)
+    fc = models.forecast_next_day_views(t.product_views(start, end), t.advertiser_ids(),
+                                        start, end).toPandas()
+    actual = duckdb_rows(data_dir("sf0.1"), TABLES, """
+        SELECT advertiser_id, product_id, count(*) FROM product_views
+        WHERE date = '2024-05-31' AND product_id IS NOT NULL
+          AND advertiser_id IN (SELECT advertiser_id FROM advertiser_ids) GROUP BY ALL""")
+    truth = {(a, p): n for a, p, n in actual}
+    err_fc = sum(abs(r.forecast_views - truth.get((r.advertiser_id, r.product_id), 0))
+                 for r in fc.itertuples())
+    err_naive = sum(abs(r.views_last_day - truth.get((r.advertiser_id, r.product_id), 0))
+                    for r in fc.itertuples())
+    assert err_fc < err_naive
