@@ -55,6 +55,17 @@ def day_text(col: Column | str) -> Column:
     return F.date_format(col, "yyyy-MM-dd")
 
 
+def utc_instant(day: Column | str, days: int = 0, hours: int = 0) -> Column:
+    """The instant 00:00 UTC of ``day`` plus ``days`` and ``hours``.
+
+    Built from days since the epoch, so it does not depend on the session
+    time zone (a plain cast of a date to a timestamp would).
+    """
+    col = F.col(day) if isinstance(day, str) else day
+    return F.timestamp_seconds((F.unix_date(col) + F.lit(days)) * F.lit(86400)
+                               + F.lit(hours * 3600))
+
+
 def week_start(col: Column | str) -> Column:
     """The Monday that starts the calendar week of a date."""
     return F.date_trunc("week", col).cast("date")

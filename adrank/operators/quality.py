@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adrank.functions.days import parse_day
+from adrank.functions.days import parse_day, utc_instant
 from adrank.operators.counts import CLICK, IMPRESSION
 
 # Reasons, in the order they are checked; a row gets the first that applies.
@@ -117,8 +117,7 @@ def advertiser_coverage(advertiser_ids: DataFrame, ads_views: DataFrame,
 def late_arrivals(raw: DataFrame, source: str, run_hour: int = 6) -> DataFrame:
     """Per day: rows and rows landed at/after ``run_hour``:00 UTC of the next day."""
     day = parse_day("date")
-    cutoff = (F.to_timestamp(F.date_add(day, 1))
-              + F.make_dt_interval(F.lit(0), F.lit(run_hour)))
+    cutoff = utc_instant(day, days=1, hours=run_hour)
     return (raw.select(day.alias("date"), (F.col("ingested_at") >= cutoff).alias("late"))
             .where(F.col("date").isNotNull()).groupBy("date")
             .agg(F.count(F.lit(1)).alias("rows"), F.count_if("late").alias("late_rows"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrank import schemas
-from adrank.functions.days import parse_day
+from adrank.functions.days import parse_day, utc_instant
 
 
 def read_stream(spark: SparkSession, folder: str, schema, glob: str | None = None,
@@ -48,4 +48,4 @@ def with_close(df: DataFrame, allowance_days: int) -> DataFrame:
 
     A row is on time when it lands before ``close_at`` of its day.
     """
-    return df.withColumn("close_at", F.to_timestamp(F.date_add("date", allowance_days + 1)))
+    return df.withColumn("close_at", utc_instant("date", days=allowance_days + 1))

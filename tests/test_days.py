@@ -30,3 +30,15 @@ def test_days_before():
 def test_lit_dates_compare(spark):
     df = spark.createDataFrame([(dt.date(2024, 5, 1),)], "d date")
     assert df.where(F.col("d") == F.lit(dt.date(2024, 5, 1))).count() == 1
+
+
+def test_utc_instant_ignores_session_time_zone(spark):
+    from adrank.functions.days import utc_instant
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([(dt.date(2024, 5, 1),)], "d date")
+        got = df.select(F.unix_timestamp(utc_instant("d", days=1, hours=6)).alias("s")).first().s
+        assert got == int(dt.datetime(2024, 5, 2, 6, tzinfo=dt.timezone.utc).timestamp())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
