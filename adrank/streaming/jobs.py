@@ -25,6 +25,7 @@ from adrank.operators.counts import CLICK, IMPRESSION
 from adrank.operators.quality import validation_split_rows
 from adrank.operators.rankings import K, rank_by_ctr, rank_by_views
 from adrank.sources import lake
+from adrank.functions.days import utc_instant
 from adrank.streaming.sources import typed, with_close
 from adrank.streaming.state import closing_counter
 
@@ -219,26 +220,37 @@ SUMMARY = StructType([StructField("date", DateType()), StructField("advertiser_i
 
 
 def summary_updates(ads_stream: DataFrame, views_stream: DataFrame,
-                    advertiser_ids: DataFrame) -> DataFrame:
-    """Running per advertiser-day totals of both logs, every landed row counted."""
+                    advertiser_ids: DataFrame, retention: str | None = None) -> DataFrame:
+    """Running per advertiser-day totals of both logs, every landed row counted.
+
+    Without ``retention`` the state keeps every advertiser-day, so a row is
+    counted however late it lands (state grows with days x advertisers; use
+    the RocksDB state store for long histories).  With ``retention`` (for
+    example ``"30 days"``) a watermark on the day drops the state, and rows,
+    of days that many days older than the newest day seen.
+    """
     def countable(raw):
         rows = typed(raw).where(F.col("date").isNotNull() & F.col("advertiser_id").isNotNull()
                                 & F.col("product_id").isNotNull())
-        return rows.join(active_ids(advertiser_ids), "advertiser_id", "left_semi")
+        rows = rows.join(active_ids(advertiser_ids), "advertiser_id", "left_semi")
+        rows = rows.withColumn("day_start", utc_instant("date"))
+        return rows.withWatermark("day_start", retention) if retention else rows
 
     ads = countable(ads_stream).select(
-        "date", "advertiser_id", (F.col("type") == IMPRESSION).cast("long").alias("impressions"),
+        "day_start", "date", "advertiser_id",
+        (F.col("type") == IMPRESSION).cast("long").alias("impressions"),
         (F.col("type") == CLICK).cast("long").alias("clicks"), F.lit(0).cast("long").alias("views"))
     views = countable(views_stream).select(
-        "date", "advertiser_id", F.lit(0).cast("long").alias("impressions"),
+        "day_start", "date", "advertiser_id", F.lit(0).cast("long").alias("impressions"),
         F.lit(0).cast("long").alias("clicks"), F.lit(1).cast("long").alias("views"))
-    return (ads.unionByName(views).groupBy("date", "advertiser_id")
-            .agg(*[F.sum(c).cast("long").alias(c) for c in ("impressions", "clicks", "views")]))
+    return (ads.unionByName(views).groupBy("day_start", "date", "advertiser_id")
+            .agg(*[F.sum(c).cast("long").alias(c) for c in ("impressions", "clicks", "views")])
+            .drop("day_start"))
 
 
 def upsert_summary(ads_stream: DataFrame, views_stream: DataFrame, advertiser_ids: DataFrame,
-                   target: str, staging: str, checkpoint: str,
-                   trigger: dict | None = None) -> StreamingQuery:
+                   target: str, staging: str, checkpoint: str, trigger: dict | None = None,
+                   retention: str | None = None) -> StreamingQuery:
     """Keep a per advertiser-day summary table current, updating changed rows in place.
 
     Update mode hands each micro-batch the rows whose totals changed; they
@@ -248,7 +260,7 @@ def upsert_summary(ads_stream: DataFrame, views_stream: DataFrame, advertiser_id
     """
     from adrank.plans.publish import upsert_advertiser_days
 
-    updates = summary_updates(ads_stream, views_stream, advertiser_ids)
+    updates = summary_updates(ads_stream, views_stream, advertiser_ids, retention)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(SUMMARY.fieldNames())

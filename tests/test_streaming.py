@@ -93,3 +93,40 @@ def test_summary_upsert_survives_restart(spark, tables, scratch):
     got = t.select("date", "advertiser_id", "impressions", "clicks", "views",
                    F.try_divide(F.col("clicks").cast("double"), F.col("impressions"))).collect()
     assert canonical(got) == expected(tables, "stream_daily_summary_upsert")
+
+
+def test_late_quarantine_survives_restart(spark, tables, scratch):
+    run_twice(spark, tables, ["ads_views", "product_views"], scratch,
+              lambda a, v: sj.quarantine_late([sj.late_rows(a, "ads_views"),
+                                               sj.late_rows(v, "product_views")],
+                                              f"{scratch}/out", f"{scratch}/cp"))
+    got = spark.read.parquet(f"{scratch}/out").select(
+        "source", "advertiser_id", "product_id", "type", "date", "ingested_at").collect()
+    assert canonical(got) == expected(tables, "stream_late_quarantine")
+
+
+def test_validation_survives_restart(spark, tables, scratch):
+    run_twice(spark, tables, ["ads_views"], scratch,
+              lambda a: sj.validate(a, f"{scratch}/out", f"{scratch}/cp"))
+    t = spark.read.parquet(f"{scratch}/out")
+    bad = t.where(F.col("outcome") == "quarantine").select(
+        "advertiser_id", "product_id", "type", F.col("date_text").alias("date"), "ingested_at",
+        "reason").collect()
+    assert canonical(bad) == expected(tables, "stream_validate_events")
+    total = spark.read.parquet(f"{tables}/ads_views.parquet").count()
+    assert t.count() == total
+
+
+def test_summary_retention_bounds_state(spark, tables, scratch):
+    ids = spark.read.parquet(f"{tables}/advertiser_ids.parquet")
+    run_twice(spark, tables, ["ads_views", "product_views"], scratch,
+              lambda a, v: sj.upsert_summary(a, v, ids, f"{scratch}/out", f"{scratch}/stage",
+                                             f"{scratch}/cp", retention="40 days"))
+    schema = schemas._schema(("advertiser_id", schemas.StringType()),
+                             ("impressions", schemas.LongType()), ("clicks", schemas.LongType()),
+                             ("views", schemas.LongType()), ("date", schemas.DateType()))
+    got = lake.read_partitioned(spark, f"{scratch}/out", schema).select(
+        "date", "advertiser_id", "impressions", "clicks", "views",
+        F.try_divide(F.col("clicks").cast("double"), F.col("impressions"))).collect()
+    # a retention longer than the log keeps every day
+    assert canonical(got) == expected(tables, "stream_daily_summary_upsert")
