@@ -12,7 +12,6 @@ them as arguments.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +20,9 @@ from adrank import schemas
 from adrank.operators import (activity, approx, compare, counts, lookups, models, quality,
                               rankings, scoring, stats)
 from adrank.plans import daily
-from adrank.plans.publish import (RankingTargets, read_rankings, read_top_ctr, read_top_views,
-                                  seed_targets, upsert_advertiser_days)
+from adrank.plans.publish import RankingTargets, read_rankings
 from adrank.session import work_dir
-from adrank.sources import jdbc, lake
+from adrank.sources import lake
 from adrank.tables import Tables
 
 LOG_START = dt.date(2024, 5, 1)
@@ -173,61 +171,6 @@ def backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_rankings(spark, targets)
 
 
-def _seeded_targets(spark: SparkSession, t: Tables, name: str, ctr: bool = True,
-                    views: bool = True) -> RankingTargets:
-    targets = _targets(spark, name)
-    seed_targets(t.published_top_ctr() if ctr else None,
-                 t.published_top_views() if views else None, targets)
-    return targets
-
-
-def catchup_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish only the May 2024 days the published tables do not hold yet."""
-    t = Tables(spark, tables_dir)
-    targets = _seeded_targets(spark, t, "catchup_missing_days")
-    done = daily.catch_up(t, targets, LOG_START, LOG_END)
-    ctr_days, views_days = done[schemas.MODEL_CTR], done[schemas.MODEL_VIEWS]
-    out = read_rankings(spark, targets)
-    new_ctr = (F.col("model") == schemas.MODEL_CTR) & F.col("date").isin(ctr_days or [None])
-    new_views = (F.col("model") == schemas.MODEL_VIEWS) & F.col("date").isin(views_days or [None])
-    return out.where(new_ctr | new_views)
-
-
-def rerun_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rerun the CTR model for run date 2024-05-06 over the published table."""
-    t = Tables(spark, tables_dir)
-    targets = _seeded_targets(spark, t, "rerun_day", views=False)
-    daily.run_day(t, targets, dt.date(2024, 5, 6), models=(schemas.MODEL_CTR,))
-    return read_top_ctr(spark, targets)
-
-
-def rerun_empty_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rerun the views model for run date 2024-04-16, a day with no events left."""
-    t = Tables(spark, tables_dir)
-    targets = _seeded_targets(spark, t, "rerun_empty_day", ctr=False)
-    daily.run_day(t, targets, dt.date(2024, 4, 16), models=(schemas.MODEL_VIEWS,))
-    return read_top_views(spark, targets)
-
-
-def publish_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish both rankings of every May 2024 day over the old system's tables."""
-    t = Tables(spark, tables_dir)
-    targets = _seeded_targets(spark, t, "publish_rankings")
-    daily.rank_days(t, targets, LOG_START, LOG_END)
-    return read_rankings(spark, targets)
-
-
-def upsert_published_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge recomputed CTR rankings of 2024-05-01..10 into the published table."""
-    t = Tables(spark, tables_dir)
-    targets = _seeded_targets(spark, t, "upsert_published_rankings", views=False)
-    start, end = dt.date(2024, 5, 1), dt.date(2024, 5, 10)
-    new = rankings.top_ctr(t.ads_views(start, end), t.advertiser_ids())
-    upsert_advertiser_days(new.select(schemas.TOP_CTR_TABLE.fieldNames()), targets.top_ctr,
-                           work_dir(spark, "upsert_staging"))
-    return read_top_ctr(spark, targets)
-
-
 def migrate_published_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both published tables as one typed table partitioned by date and model, deduplicated."""
     t = Tables(spark, tables_dir)
@@ -240,61 +183,6 @@ def migrate_published_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame
     return lake.read_partitioned(spark, path, schema).select(schemas.RANKINGS.fieldNames())
 
 
-# --- database export and import -----------------------------------------------
-
-DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
-
-
-def _embedded_database(spark: SparkSession, name: str) -> tuple[str, dict]:
-    """An embedded (in-process) Derby database in a fresh work folder."""
-    root = work_dir(spark, name)
-    local = root[len("file:"):] if root.startswith("file:") else root
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    return f"jdbc:derby:{local}/db;create=true", {"driver": DERBY_DRIVER}
-
-
-def export_ctr_to_database(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append May 2024 CTR rankings to a database table holding the old rows."""
-    t = Tables(spark, tables_dir)
-    url, props = _embedded_database(spark, "export_ctr")
-    jdbc.append_table(t.published_top_ctr_raw(), url, "TOP_CTR", props,
-                      jdbc.TOP_CTR_COLUMN_TYPES)
-    ranking = rankings.top_ctr(t.ads_views(LOG_START, LOG_END), t.advertiser_ids())
-    jdbc.append_table(jdbc.ctr_rows_for_export(ranking), url, "TOP_CTR", props,
-                      jdbc.TOP_CTR_COLUMN_TYPES)
-    return jdbc.read_table(spark, url, "TOP_CTR", props).select(
-        "advertiser_id", "product_id", "ctr", "date")
-
-
-def export_views_to_database(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append May 2024 views rankings to a database table holding the old rows."""
-    t = Tables(spark, tables_dir)
-    url, props = _embedded_database(spark, "export_views")
-    jdbc.append_table(t.published_top_views_raw(), url, "TOP_VIEWS", props,
-                      jdbc.TOP_VIEWS_COLUMN_TYPES)
-    ranking = rankings.top_views(t.product_views(LOG_START, LOG_END), t.advertiser_ids())
-    jdbc.append_table(jdbc.views_rows_for_export(ranking), url, "TOP_VIEWS", props,
-                      jdbc.TOP_VIEWS_COLUMN_TYPES)
-    return jdbc.read_table(spark, url, "TOP_VIEWS", props).select(
-        "advertiser_id", "product_id", F.col("views").cast("int").alias("views"), "date")
-
-
-def read_published_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both published tables as typed rows, through the database reader.
-
-    The old system's tables are first loaded into an embedded database, then
-    read back over JDBC and typed.
-    """
-    t = Tables(spark, tables_dir)
-    url, props = _embedded_database(spark, "read_published")
-    jdbc.append_table(t.published_top_ctr_raw(), url, "TOP_CTR", props, jdbc.TOP_CTR_COLUMN_TYPES)
-    jdbc.append_table(t.published_top_views_raw(), url, "TOP_VIEWS", props,
-                      jdbc.TOP_VIEWS_COLUMN_TYPES)
-    from adrank.sources.published import typed_top_ctr, typed_top_views
-    return rankings.as_rankings(typed_top_ctr(jdbc.read_table(spark, url, "TOP_CTR", props)),
-                                typed_top_views(jdbc.read_table(spark, url, "TOP_VIEWS", props)))
-
-
 # --- lookups and statistics ---------------------------------------------------
 
 def recommendations_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
