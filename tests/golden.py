@@ -1,6 +1,7 @@
 """A hand-sized fixture covering the ranking rules, with k = 2.
 
-Rows are repeated ``n`` times.  The allow-list is A, A, B, Z: one repeat and
+All ids, events and dirty values here are made up for the test.  Rows are
+repeated ``n`` times.  The allow-list is A, A, B, Z: one repeat and
 one advertiser without events.
 """
 

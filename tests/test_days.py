@@ -6,6 +6,7 @@ from adrank.functions.days import days_before, parse_day, week_start
 
 
 def test_parse_day_is_strict(spark):
+    # made-up day texts, malformed on purpose
     cases = {"2024-05-07": dt.date(2024, 5, 7), "2024-02-29": dt.date(2024, 2, 29),
              "2024-5-7": None, "2024-05-07 00:00:00": None, "2024-02-30": None,
              "2024-05-32": None, "": None, "unknown": None, "07/05/2024": None,

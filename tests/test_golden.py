@@ -139,6 +139,7 @@ def test_publish_twice_and_rerun_empty_day(spark, scratch):
 
 def test_csv_binds_by_name_and_keeps_ids(spark, scratch):
     path = scratch + "/ads.csv"
+    # made-up log with reordered and extra columns and malformed dates
     with open(path, "w") as f:
         f.write("extra,type,date,product_id,advertiser_id,ingested_at\n")
         f.write("x,impression,2024-05-01,007,A,2024-05-01T01:00:00Z\n")
