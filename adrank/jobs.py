@@ -212,27 +212,33 @@ def history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def most_viewed_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product with the largest single published advertiser-day view count."""
     return stats.most_viewed_product(Tables(spark, tables_dir).published_top_views())
 
 
 def highest_avg_ctr_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product with the highest plain mean of its published CTRs."""
     return stats.highest_avg_ctr_product(Tables(spark, tables_dir).published_top_ctr())
 
 
 def highest_views_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day with the most published views in total."""
     return stats.highest_views_day(Tables(spark, tables_dir).published_top_views())
 
 
 def avg_ctr_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plain mean of published CTR per day, newest first."""
     return stats.avg_ctr_by_day(Tables(spark, tables_dir).published_top_ctr())
 
 
 def stats_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four global statistics of the published rankings as one row of maps."""
     t = Tables(spark, tables_dir)
     return stats.stats_summary(t.published_top_ctr(), t.published_top_views())
 
 
 def stats_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four global statistics as one JSON document, nulls kept."""
     t = Tables(spark, tables_dir)
     return stats.stats_json(t.published_top_ctr(), t.published_top_views())
 
