@@ -138,19 +138,22 @@ def ctr_drop_alerts(ads_views: DataFrame, advertiser_ids: DataFrame, days: int =
     """Product-days whose CTR fell below ``ratio_below`` times the trailing CTR.
 
     The trailing CTR covers the ``days`` days before the day (not the day
-    itself).  Both sides need enough impressions to matter.  Daily counts are
-    spread to the following ``days`` days (a fixed fan-out) and summed with
-    the day's own counts in one aggregate, so no join is needed.
+    itself).  Both sides need enough impressions to matter.  Each daily count
+    is emitted once for its own day and once for each of the following
+    ``days`` days (a fixed fan-out, one pass over the logs) and one aggregate
+    sums them, so no join is needed.
     """
     daily = ad_counts(ads_views, advertiser_ids)
-    own = daily.select(*KEY, "impressions", "clicks", _zero("trailing_impressions"),
-                       _zero("trailing_clicks"))
-    spread = daily.select(
-        F.explode(F.sequence(F.date_add("date", 1), F.date_add("date", days))).alias("date"),
-        "advertiser_id", "product_id", _zero("impressions"), _zero("clicks"),
-        F.col("impressions").alias("trailing_impressions"),
-        F.col("clicks").alias("trailing_clicks"))
-    sums = own.unionByName(spread).groupBy(*KEY).agg(
+    offset = F.explode(F.sequence(F.lit(0), F.lit(days))).alias("offset")
+    spread = daily.select("date", "advertiser_id", "product_id", "impressions", "clicks", offset)
+    own = F.col("offset") == 0
+    rows = spread.select(
+        F.date_add("date", F.col("offset")).alias("date"), "advertiser_id", "product_id",
+        F.when(own, F.col("impressions")).otherwise(0).alias("impressions"),
+        F.when(own, F.col("clicks")).otherwise(0).alias("clicks"),
+        F.when(own, 0).otherwise(F.col("impressions")).alias("trailing_impressions"),
+        F.when(own, 0).otherwise(F.col("clicks")).alias("trailing_clicks"))
+    sums = rows.groupBy(*KEY).agg(
         *[F.sum(c).cast("bigint").alias(c)
           for c in ("impressions", "clicks", "trailing_impressions", "trailing_clicks")])
     out = sums.where((F.col("impressions") >= min_impressions)
