@@ -157,7 +157,7 @@ def write_closed_days(counts: DataFrame, target: str, checkpoint: str, shape,
         batch = batch.persist()
         days = [r[0] for r in batch.select("date").distinct().collect()]
         if days:
-            lake.replace_days(shape(batch), target, days)
+            lake.replace_days(shape(batch), target, days, cache=False)  # batch is cached
         batch.unpersist()
 
     w = counts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
