@@ -177,7 +177,7 @@ def migrate_published_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame
     rows = rankings.as_rankings(t.published_top_ctr(), t.published_top_views()).distinct()
     path = work_dir(spark, "migrate_published_to_lake")
     lake.write_partitioned(rows, path, partition_by=("date", "model"))
-    schema = schemas._schema(*[(f.name, f.dataType) for f in schemas.RANKINGS.fields
+    schema = schemas.struct_of(*[(f.name, f.dataType) for f in schemas.RANKINGS.fields
                                if f.name not in ("date", "model")],
                              ("date", schemas.DateType()), ("model", schemas.StringType()))
     return lake.read_partitioned(spark, path, schema).select(schemas.RANKINGS.fieldNames())
@@ -485,7 +485,7 @@ def stream_daily_summary_upsert(spark: SparkSession, tables_dir: str) -> DataFra
     root, ads, pv = _streams(spark, tables_dir, "stream_daily_summary_upsert")
     _run(sj.upsert_summary(ads, pv, Tables(spark, tables_dir).advertiser_ids(), f"{root}/table",
                            f"{root}/staging", f"{root}/checkpoint"))
-    table_schema = schemas._schema(("advertiser_id", schemas.StringType()),
+    table_schema = schemas.struct_of(("advertiser_id", schemas.StringType()),
                                    ("impressions", schemas.LongType()),
                                    ("clicks", schemas.LongType()), ("views", schemas.LongType()),
                                    ("date", schemas.DateType()))

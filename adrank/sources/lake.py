@@ -14,6 +14,7 @@ import datetime as dt
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -112,8 +113,8 @@ def read_partitioned_or_empty(spark: SparkSession, path: str, schema: StructType
     """Like :func:`read_partitioned`, but an absent dataset reads as no rows."""
     try:
         return read_partitioned(spark, path, schema, fmt)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema)
         raise
 

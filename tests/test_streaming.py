@@ -86,7 +86,7 @@ def test_summary_upsert_survives_restart(spark, tables, scratch):
     run_twice(spark, tables, ["ads_views", "product_views"], scratch,
               lambda a, v: sj.upsert_summary(a, v, ids, f"{scratch}/out", f"{scratch}/stage",
                                              f"{scratch}/cp"))
-    schema = schemas._schema(("advertiser_id", schemas.StringType()),
+    schema = schemas.struct_of(("advertiser_id", schemas.StringType()),
                              ("impressions", schemas.LongType()), ("clicks", schemas.LongType()),
                              ("views", schemas.LongType()), ("date", schemas.DateType()))
     t = lake.read_partitioned(spark, f"{scratch}/out", schema)
@@ -122,7 +122,7 @@ def test_summary_retention_bounds_state(spark, tables, scratch):
     run_twice(spark, tables, ["ads_views", "product_views"], scratch,
               lambda a, v: sj.upsert_summary(a, v, ids, f"{scratch}/out", f"{scratch}/stage",
                                              f"{scratch}/cp", retention="40 days"))
-    schema = schemas._schema(("advertiser_id", schemas.StringType()),
+    schema = schemas.struct_of(("advertiser_id", schemas.StringType()),
                              ("impressions", schemas.LongType()), ("clicks", schemas.LongType()),
                              ("views", schemas.LongType()), ("date", schemas.DateType()))
     got = lake.read_partitioned(spark, f"{scratch}/out", schema).select(
