@@ -2,12 +2,12 @@
 
 Lateness: a row of day D is on time when it lands before 00:00 UTC of
 D + allowance + 1 days (three days late at most by default).  On-time
-counting is stateful per advertiser-day: the state holds the day's products
-and their counts, is created by the first row and is closed by an event-time
-timeout when the watermark on landing time passes the day's deadline.  All
-advertisers of a day share that deadline, so a day's final counts leave the
-state in one micro-batch, which lets ``foreachBatch`` write (and rank)
-complete days, each exactly once.
+counting is stateful per advertiser-day and product-hash bucket: the state
+holds the bucket's products and their counts, is created by the first row and
+is closed by an event-time timeout when the watermark on landing time passes
+the day's deadline.  All state of a day shares that deadline, so a day's final
+counts leave the state in one micro-batch, which lets ``foreachBatch`` write
+(and rank) complete days, each exactly once.
 """
 
 from __future__ import annotations
@@ -19,13 +19,13 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (ArrayType, DateType, LongType, StringType, StructField,
                                StructType)
 
+from adrank.functions.days import utc_instant
 from adrank.functions.metrics import ctr
 from adrank.operators.active import active_ids
 from adrank.operators.counts import CLICK, IMPRESSION
 from adrank.operators.quality import validation_split_rows
 from adrank.operators.rankings import K, rank_by_ctr, rank_by_views
 from adrank.sources import lake
-from adrank.functions.days import utc_instant
 from adrank.streaming.sources import typed, with_close
 from adrank.streaming.state import closing_counter
 
