@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import string
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,3 +56,16 @@ def join_by_key(left: DataFrame, right: DataFrame, keys: list[str], how: str = "
 def broadcast_if_small(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
     """Hint a broadcast only after counting the rows; larger sides are shuffled."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once.
+
+    A column used inside a lambda is otherwise computed again for each element.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
+def record(**fields: Column) -> Column:
+    """A struct whose field names also hold inside lambdas, where aliases are lost."""
+    return F.named_struct(*[part for name, value in fields.items() for part in (F.lit(name), value)])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,19 +32,25 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, starts - starts[0]
 
 
-def word_table(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """Split texts at white space.
+def word_table(texts: pa.Array, cut: Callable | None = None) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Split texts at white space, with A-Z in lower case.
 
-    Returns the code of every word, the distinct words (binary), and the
+    ``cut`` may name further cuts: given the bytes, it marks those before
+    which a word ends.  Returns the code of every word, the distinct words (binary), and the
     position of each text's first word, closed by the number of words.
     """
     data, bounds = text_bytes(texts)
-    if lower:
-        data = _LOWER[data]
+    data = _LOWER[data]
     word = ~_GAPS[data]
     first, last = word.copy(), word.copy()
     first[1:] &= ~word[:-1]
     last[:-1] &= ~word[1:]
+    if cut and len(data):
+        here = cut(data) & word
+        here[0] = False
+        here[1:] &= word[:-1]
+        first |= here
+        last[:-1] |= here[1:]
     filled = bounds[1:] > bounds[:-1]
     heads, tails = bounds[:-1][filled], bounds[1:][filled] - 1
     first[heads], last[tails] = word[heads], word[tails]
