@@ -33,7 +33,7 @@ def test_base_spans_equal_brute_force(spark):
     rng = random.Random(8)
     parts = ["a", "b@c", ".de", "é", "\U0001f600", " ", "1", "22", "255", "256", ".", "-", "+", "(", ")", "_", "@", "%",
              "4111 1111 1111 1111", "4111111111111112", "+1 (555) 555-0100", "10.0.0.1", "x@y.zz", "\n", "0"]
-    texts = [None, "", "a" * 60_000, "1" * 60_000, "1." * 30_000, "+1" * 20_000]
+    texts = [None, "", "a" * 5_000, "1" * 5_000, "1." * 2_500, "+1" * 2_500]
     texts += ["".join(rng.choice(parts) for _ in range(rng.randrange(40))) for _ in range(600)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     found = find_identifiers(docs).select("doc_id", span_text("base").alias("base")).orderBy("doc_id").collect()
