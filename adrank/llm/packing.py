@@ -67,7 +67,7 @@ class WordEncoder:
     once.  Strings of special tokens within a text are ordinary text.
     """
 
-    CACHED = 400_000
+    CACHED = 1_000_000
     _known: dict[str, dict[bytes, bytes]] = {}  # by tokenizer, kept between a process's tasks
 
     def __init__(self, path: str):
@@ -107,7 +107,12 @@ class WordEncoder:
         return ids[np.asarray(places, np.int64)], ends[bounds]
 
     def _learn(self, pieces: list[bytes]) -> None:
-        """Encode new pieces in one call, parted by a special token."""
+        """Encode new pieces: a-z by the model alone, most others in one call, parted by a special token."""
+        letters = {piece for piece in pieces if piece.isalpha()}
+        for piece in letters:
+            ids = [token.id for token in self.plain.model.tokenize(piece.decode())]
+            self.known[piece] = np.array(ids, "<u4").tobytes()
+        pieces = [piece for piece in pieces if piece not in letters]
         simple = [piece for piece in pieces if b"|" not in piece]
         if simple:
             text = SEPARATOR.join(piece.decode() for piece in simple)
