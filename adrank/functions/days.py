@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact shape of a usable day text: four digits, hyphen, two digits, hyphen, two digits.
-DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_day(text: Column | str) -> Column:
@@ -38,7 +38,7 @@ def days_before(day: dt.date | str, n: int) -> dt.date:
     return to_day(day) - dt.timedelta(days=n)
 
 
-def raw_day_between(text_col: str, start: dt.date | str, end: dt.date | str) -> Column:
+def raw_day_between(text_col: str, start: dt.date | str | None, end: dt.date | str | None) -> Column:
     """Coarse text-range test on raw day text.
 
     Every exact ``YYYY-MM-DD`` text of a day in [start, end] lies in the text
@@ -46,8 +46,16 @@ def raw_day_between(text_col: str, start: dt.date | str, end: dt.date | str) ->
     pre-filter.  Being a plain comparison of a scanned column it is pushed
     down to the Parquet reader and skips row groups of other days; the strict
     parse afterwards removes the near misses such as ``2024-05-10 00:00:00``.
+    A bound that is None leaves its side open.
     """
-    return F.col(text_col).between(to_day(start).isoformat(), to_day(end).isoformat())
+    return days_between(F.col(text_col), start and to_day(start).isoformat(),
+                        end and to_day(end).isoformat())
+
+
+def days_between(col: Column, start, end) -> Column:
+    """``start <= col <= end``, where a bound of None leaves its side open."""
+    inside = F.lit(True) if start is None else col >= F.lit(start)
+    return inside if end is None else inside & (col <= F.lit(end))
 
 
 def day_text(col: Column | str) -> Column:

@@ -250,7 +250,7 @@ def _validate(spark: SparkSession, raw: DataFrame, has_type: bool, name: str) ->
     split = quality.validation_split_rows(raw, has_type)
     split.write.mode("overwrite").partitionBy("outcome").parquet(path)
     cols = ["advertiser_id", "product_id"] + (["type"] if has_type else [])
-    bad = spark.read.parquet(f"{path}/outcome=quarantine")
+    bad = spark.read.schema(split.schema).parquet(path).where("outcome = 'quarantine'")
     return bad.select(*cols, F.col("date_text").alias("date"), "ingested_at", "reason")
 
 
@@ -303,8 +303,9 @@ def ranking_invariants_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reconcile_published_vs_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Old CTR rankings against rankings recomputed from the logs, on shared days."""
     t = Tables(spark, tables_dir)
-    return compare.reconcile(t.published_top_ctr(),
-                             rankings.top_ctr(t.ads_views(), t.advertiser_ids()))
+    published = t.published_top_ctr()
+    start, end = published.agg(F.min("date"), F.max("date")).first()
+    return compare.reconcile(published, rankings.top_ctr(t.ads_views(start, end), t.advertiser_ids()))
 
 
 def missing_publication_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -348,7 +349,8 @@ def top_product_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rolling_7day_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing seven-day impressions, clicks and CTR per product, each May 2024 day."""
     t = Tables(spark, tables_dir)
-    return activity.rolling_ctr(t.ads_views(), t.advertiser_ids(), LOG_START, LOG_END)
+    ads = t.ads_views(LOG_START - dt.timedelta(days=6), LOG_END)
+    return activity.rolling_ctr(ads, t.advertiser_ids(), LOG_START, LOG_END)
 
 
 def ctr_views_side_by_side(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -390,9 +392,9 @@ def latest_published_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _streams(spark: SparkSession, tables_dir: str, name: str):
     from adrank.streaming import sources as ss
     root = work_dir(spark, name)
-    ads = ss.ads_views_stream(spark, tables_dir, glob="ads_views.parquet")
-    pv = ss.product_views_stream(spark, tables_dir, glob="product_views.parquet")
-    return root, ads, pv
+    t = Tables(spark, tables_dir)
+    return (root, ss.ads_views_stream(spark, *ss.landing(t.path("ads_views"), t.ads_views_raw())),
+            ss.product_views_stream(spark, *ss.landing(t.path("product_views"), t.product_views_raw())))
 
 
 def _run(query) -> None:
@@ -422,7 +424,7 @@ def stream_ingest_product_views(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def stream_ctr_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """On-time impressions, clicks and CTR per product-day, each day closed after three days."""
+    """On-time impressions, clicks and CTR per product-day so far; a row counts if at most three days late."""
     from adrank.streaming import jobs as sj
     root, ads, _ = _streams(spark, tables_dir, "stream_ctr_counts")
     _run(sj.count_on_time(ads, Tables(spark, tables_dir).advertiser_ids(), f"{root}/table",
@@ -431,7 +433,7 @@ def stream_ctr_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """On-time views per product-day, each day closed after three days."""
+    """On-time views per product-day so far; a row counts if at most three days late."""
     from adrank.streaming import jobs as sj
     root, _, pv = _streams(spark, tables_dir, "stream_view_counts")
     _run(sj.count_on_time(pv, Tables(spark, tables_dir).advertiser_ids(), f"{root}/table",
@@ -465,7 +467,7 @@ def stream_late_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     root, ads, pv = _streams(spark, tables_dir, "stream_late_quarantine")
     _run(sj.quarantine_late([sj.late_rows(ads, "ads_views"), sj.late_rows(pv, "product_views")],
                             f"{root}/table", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/table").select(
+    return lake.read_partitioned_or_empty(spark, f"{root}/table", sj.LATE).select(
         "source", "advertiser_id", "product_id", "type", "date", "ingested_at")
 
 
@@ -474,7 +476,9 @@ def stream_validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     from adrank.streaming import jobs as sj
     root, ads, _ = _streams(spark, tables_dir, "stream_validate_events")
     _run(sj.validate(ads, f"{root}/table", f"{root}/checkpoint"))
-    bad = spark.read.parquet(f"{root}/table").where(F.col("outcome") == "quarantine")
+    schema = quality.validation_split_rows(ads, True).schema
+    bad = lake.read_partitioned_or_empty(spark, f"{root}/table", schema).where(
+        F.col("outcome") == "quarantine")
     return bad.select("advertiser_id", "product_id", "type", F.col("date_text").alias("date"),
                       "ingested_at", "reason")
 
@@ -541,20 +545,25 @@ def ctr_click_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         "heldout_auc", F.lit(auc))
 
 
+def _log_days(log: DataFrame) -> tuple[dt.date, dt.date]:
+    """First and last day of a log; a log without days counts as that of LOG_END."""
+    start, end = log.agg(F.min("date"), F.max("date")).first()
+    return start or LOG_END, end or LOG_END
+
+
 def views_forecast_next_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forecast of each active advertiser's product views for 2024-06-01."""
+    """Forecast of each active advertiser's product views for the day after the log ends."""
     t = Tables(spark, tables_dir)
-    return models.forecast_next_day_views(t.product_views(LOG_START, LOG_END), t.advertiser_ids(),
-                                          LOG_START, LOG_END)
+    start, end = _log_days(t.product_views())
+    return models.forecast_next_day_views(t.product_views(start, end), t.advertiser_ids(), start, end)
 
 
 def product_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four k-means segments of products by impressions, CTR and views per day."""
     t = Tables(spark, tables_dir)
-    days = (LOG_END - LOG_START).days + 1
-    profiles = models.product_profiles(t.ads_views(LOG_START, LOG_END),
-                                       t.product_views(LOG_START, LOG_END), t.advertiser_ids(),
-                                       days)
+    start, end = _log_days(t.ads_views().select("date").union(t.product_views().select("date")))
+    profiles = models.product_profiles(t.ads_views(start, end), t.product_views(start, end),
+                                       t.advertiser_ids(), (end - start).days + 1)
     return models.segment_products(profiles)
 
 

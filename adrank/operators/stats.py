@@ -1,7 +1,8 @@
 """Global statistics of the published rankings.
 
 They cover the published top-k rows only, over all days and advertisers,
-every stored row counted.  Means are plain means of ratios.  Ties go to the
+every stored row counted; rows without a readable day only miss from the
+per-day statistics.  Means are plain means of ratios.  Ties go to the
 smallest product_id or the earliest day.  Each statistic is a hash
 aggregate; the three "top 1" answers end in a global ordered limit of one
 row, which Spark runs as a per-task top-1 and a single merge.
@@ -22,20 +23,23 @@ def most_viewed_product(top_views: DataFrame) -> DataFrame:
 
 
 def highest_avg_ctr_product(top_ctr: DataFrame) -> DataFrame:
-    """(product_id, avg_ctr): the product with the highest mean CTR."""
+    """(product_id, avg_ctr): the product with the highest mean CTR.
+
+    Means are compared to 12 decimals, so rounding noise never breaks a tie.
+    """
     return (top_ctr.groupBy("product_id").agg(F.avg("ctr").alias("avg_ctr"))
-            .orderBy(F.desc("avg_ctr"), F.asc("product_id")).limit(1))
+            .orderBy(F.desc(F.round("avg_ctr", 12)), F.asc("product_id")).limit(1))
 
 
 def highest_views_day(top_views: DataFrame) -> DataFrame:
     """(date, total_views): the day with the most published views."""
-    return (top_views.groupBy("date").agg(F.sum("views").cast("bigint").alias("total_views"))
+    return (top_views.where("date is not null").groupBy("date").agg(F.sum("views").cast("bigint").alias("total_views"))
             .orderBy(F.desc("total_views"), F.asc_nulls_last("date")).limit(1))
 
 
 def avg_ctr_by_day(top_ctr: DataFrame) -> DataFrame:
     """(date, avg_ctr) per day, newest first."""
-    return (top_ctr.groupBy("date").agg(F.avg("ctr").alias("avg_ctr"))
+    return (top_ctr.where("date is not null").groupBy("date").agg(F.avg("ctr").alias("avg_ctr"))
             .orderBy(F.desc_nulls_last("date")))
 
 
@@ -54,7 +58,7 @@ def stats_summary(top_ctr: DataFrame, top_views: DataFrame) -> DataFrame:
         F.create_map("product_id", "avg_ctr").alias("highest_avg_ctr_product"))
     hd = highest_views_day(top_views).select(
         F.create_map(day_text("date"), F.col("total_views")).alias("highest_views_day"))
-    days = (top_ctr.groupBy("date").agg(F.avg("ctr").alias("avg_ctr"))
+    days = (top_ctr.where("date is not null").groupBy("date").agg(F.avg("ctr").alias("avg_ctr"))
             .agg(F.map_from_entries(F.sort_array(F.collect_list(
                 F.struct(day_text("date").alias("k"), F.col("avg_ctr").alias("v"))),
                 asc=False)).alias("avg_ctr_day")))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from adrank import schemas
 from adrank.functions.days import to_day
@@ -95,11 +96,18 @@ def upsert_advertiser_days(new_rows: DataFrame, target: str, staging: str,
     Every stored row of a (date, advertiser_id) pair that has new rows is
     replaced by the new rows; other pairs keep all stored rows, repeats
     included, even on merged days.  The merged days are first written to
-    ``staging`` (a new folder), which cuts the lineage between reading and
-    overwriting the target and lets a failed run restart from the staged
-    rows.  Merging the same rows twice gives the same target.
+    ``staging`` (a new folder for each merge), which cuts the lineage between
+    reading and overwriting the target.  Their list of days is written last:
+    where a rerun finds it, the staged copy is complete and goes into the target as it is,
+    since the target may be half replaced by then.
     """
     spark = new_rows.sparkSession
+    day_list = StructType([StructField("date", DateType())])
+    done = lake.read_partitioned_or_empty(spark, f"{staging}/days", day_list)
+    if days := sorted(r[0] for r in done.collect()):
+        staged = lake.read_partitioned(spark, f"{staging}/rows", schema, fmt)
+        lake.replace_days(staged, target, days, fmt)
+        return days
     new_rows = new_rows.select(schema.fieldNames())
     days = sorted(r[0] for r in new_rows.select("date").distinct().collect())
     if not days:
@@ -107,7 +115,9 @@ def upsert_advertiser_days(new_rows: DataFrame, target: str, staging: str,
     old = lake.read_partitioned_or_empty(spark, target, schema, fmt).where(F.col("date").isin(days))
     keys = new_rows.select("date", "advertiser_id").distinct()
     merged = old.join(keys, ["date", "advertiser_id"], "left_anti").unionByName(new_rows)
-    lake.write_partitioned(merged, staging, fmt=fmt)
-    staged = lake.read_partitioned(spark, staging, schema, fmt)
+    lake.write_partitioned(merged, f"{staging}/rows", fmt=fmt)
+    spark.createDataFrame([(d,) for d in days], day_list).coalesce(1).write.mode("overwrite").parquet(
+        f"{staging}/days")
+    staged = lake.read_partitioned(spark, f"{staging}/rows", schema, fmt)
     lake.replace_days(staged, target, days, fmt)
     return days

@@ -22,11 +22,15 @@ from pyspark.sql.types import StructType
 from adrank.functions.days import to_day
 
 
+#: Settings with which CSV keeps padded text, empty text apart from null, and microseconds.
+#: A text that is exactly ``\\N`` stands for null.
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N",
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def _writer(df: DataFrame, fmt: str):
-    w = df.write.format(fmt)
-    if fmt == "csv":
-        w = w.option("header", "true")
-    return w
+    return df.write.format(fmt).options(**(CSV_OPTIONS if fmt == "csv" else {}))
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Iterable[str] = ("date",),
@@ -98,9 +102,7 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType, fmt: st
     partitions, so only the requested folders are listed and read.
     """
     reader = spark.read.format(fmt).schema(schema)
-    if fmt == "csv":
-        reader = reader.option("header", "true")
-    df = reader.load(path)
+    df = reader.options(**(CSV_OPTIONS if fmt == "csv" else {})).load(path)
     if start is not None:
         df = df.where(F.col("date") >= F.lit(to_day(start)))
     if end is not None:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adrank import schemas
-from adrank.functions.days import parse_day, raw_day_between
+from adrank.functions.days import days_between, parse_day, raw_day_between, to_day
 
 
 def read_raw(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
@@ -34,13 +34,12 @@ def read_raw(spark: SparkSession, path: str, schema: StructType, fmt: str = "par
 def _typed(raw: DataFrame, start: dt.date | str | None, end: dt.date | str | None,
            columns: list[str]) -> DataFrame:
     if start is not None or end is not None:
-        lo = start if start is not None else end
-        hi = end if end is not None else start
-        raw = raw.where(raw_day_between("date", lo, hi))
+        raw = raw.where(raw_day_between("date", start, end))
     out = raw.select([parse_day("date").alias("date") if c == "date" else F.col(c)
                       for c in columns])
     if start is not None or end is not None:
-        out = out.where(F.col("date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
+        out = out.where(F.col("date").isNotNull() & days_between(
+            F.col("date"), start and to_day(start), end and to_day(end)))
     return out
 
 
@@ -50,7 +49,8 @@ def read_ads_views(spark: SparkSession, path: str, fmt: str = "parquet",
     """The ad-event log, typed: ``date`` parsed strictly (null when unusable).
 
     With ``start``/``end`` only rows whose day lies in that inclusive range
-    are returned, and the range is pushed to the scan.
+    are returned, and the range is pushed to the scan; one bound alone leaves
+    the other side open.
     """
     raw = read_raw(spark, path, schemas.ADS_VIEWS_RAW, fmt, options)
     return _typed(raw, start, end, schemas.ADS_VIEWS.fieldNames())

@@ -1,13 +1,10 @@
 """Streaming jobs over landing logs.
 
 Lateness: a row of day D is on time when it lands before 00:00 UTC of
-D + allowance + 1 days (three days late at most by default).  On-time
-counting is stateful per advertiser-day and product-hash bucket: the state
-holds the bucket's products and their counts, is created by the first row and
-is closed by an event-time timeout when the watermark on landing time passes
-the day's deadline.  All state of a day shares that deadline, so a day's final
-counts leave the state in one micro-batch, which lets ``foreachBatch`` write
-(and rank) complete days, each exactly once.
+D + allowance + 1 days (three days late at most by default).  Each row tells
+this by itself, so rows may arrive in any order.  A micro-batch is counted with a
+plain aggregate and its increments are stored under the batch's number; readers
+add them up.  A replayed batch rewrites its own increments.
 """
 
 from __future__ import annotations
@@ -15,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (ArrayType, DateType, LongType, StringType, StructField,
-                               StructType)
+from pyspark.sql.types import (DateType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 from adrank.functions.days import utc_instant
 from adrank.functions.metrics import ctr
@@ -27,11 +23,8 @@ from adrank.operators.quality import validation_split_rows
 from adrank.operators.rankings import K, rank_by_ctr, rank_by_views
 from adrank.sources import lake
 from adrank.streaming.sources import typed, with_close
-from adrank.streaming.state import closing_counter
 
 ALLOWANCE_DAYS = 3
-WATERMARK_DELAY = "1 hour"
-STATE_BUCKETS = 4
 KEY = ["date", "advertiser_id", "product_id"]
 
 CTR_COUNTS = StructType([StructField("date", DateType()), StructField("advertiser_id", StringType()),
@@ -41,6 +34,10 @@ VIEW_COUNTS = StructType([StructField("date", DateType()), StructField("advertis
                           StructField("product_id", StringType()),
                           StructField("views", LongType())])
 
+LATE = StructType([StructField(c, StringType())
+                   for c in ("source", "advertiser_id", "product_id", "type")]
+                  + [StructField("date", DateType()), StructField("ingested_at", TimestampType())])
+
 
 def _start(writer, trigger: dict | None) -> StreamingQuery:
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -98,118 +95,107 @@ def quarantine_late(streams: list[DataFrame], sink: str, checkpoint: str,
 
 # --- on-time counts -------------------------------------------------------------
 
-def on_time_rows(raw_stream: DataFrame, advertiser_ids: DataFrame,
-                 allowance_days: int = ALLOWANCE_DAYS, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Countable rows that landed before their day's deadline.
+def on_time_counts(raw: DataFrame, advertiser_ids: DataFrame,
+                   allowance_days: int = ALLOWANCE_DAYS) -> DataFrame:
+    """Count a batch's rows that landed before their day's deadline, per product-day.
 
-    The watermark is declared on the landing time of every row, before any
-    filter, so it follows the stream's progress (late rows included) and
-    closes a day once rows landing after its deadline have been seen.  Ad
-    rows get 0/1 ``impressions`` and ``clicks`` columns (other types are
-    dropped); view rows count 1 each.
+    Only active advertisers' rows with a day and a product count; of ad events
+    only impressions and clicks.
     """
-    rows = typed(raw_stream.withWatermark("ingested_at", delay)).where(F.col("date").isNotNull() & F.col("advertiser_id").isNotNull()
-                                   & F.col("product_id").isNotNull())
+    rows = with_close(typed(raw), allowance_days).where(
+        (F.col("ingested_at") < F.col("close_at")) & F.col("product_id").isNotNull())
     rows = rows.join(active_ids(advertiser_ids), "advertiser_id", "left_semi")
-    if "type" in raw_stream.columns:
-        rows = rows.where(F.col("type").isin(IMPRESSION, CLICK)).select(
-            *KEY, "ingested_at", (F.col("type") == IMPRESSION).cast("long").alias("impressions"),
-            (F.col("type") == CLICK).cast("long").alias("clicks"))
-    else:
-        rows = rows.select(*KEY, "ingested_at", F.lit(1).cast("long").alias("views"))
-    rows = with_close(rows, allowance_days)
-    return rows.where(F.col("ingested_at") < F.col("close_at")).drop("close_at")
-
-
-def closed_day_counts(rows: DataFrame, allowance_days: int = ALLOWANCE_DAYS) -> DataFrame:
-    """Final on-time counts per (date, advertiser, product), emitted when the day closes.
-
-    ``rows`` come from :func:`on_time_rows`, which declares the watermark.
-
-    State is kept per advertiser-day and product bucket (a hash of the
-    product id): the products of one bucket and their counts, bounded by the
-    advertiser's catalog, not by the number of events.  The buckets split a
-    hot advertiser's rows over ``STATE_BUCKETS`` tasks; all buckets of a day
-    share its deadline, so the day still closes in one micro-batch.
-    """
-    is_ctr = "impressions" in rows.columns
-    metrics = ["impressions", "clicks"] if is_ctr else ["views"]
-    schema = CTR_COUNTS if is_ctr else VIEW_COUNTS
-    state = StructType([StructField("products", ArrayType(StringType()))]
-                       + [StructField(m, ArrayType(LongType())) for m in metrics])
-    bucket = F.pmod(F.xxhash64("product_id"), F.lit(STATE_BUCKETS))
-    return (rows.withColumn("bucket", bucket).groupBy("date", "advertiser_id", "bucket")
-            .applyInPandasWithState(closing_counter(metrics, allowance_days), schema, state,
-                                    "append", GroupStateTimeout.EventTimeTimeout))
-
-
-def write_closed_days(counts: DataFrame, target: str, checkpoint: str, shape,
-                      trigger: dict | None = None) -> StreamingQuery:
-    """Write ``shape(batch)`` of each micro-batch's closed days into ``target``.
-
-    Each micro-batch carries the complete final counts of the days that just
-    closed; ``shape`` turns them into the rows to store (with a ``date``
-    column), which replace exactly those days' partitions.  A replayed batch
-    rewrites the same days, so the table is the same after a restart.
-    """
+    if "type" not in raw.columns:
+        return rows.groupBy(KEY).agg(F.count("*").alias("views"))
+    return rows.where(F.col("type").isin(IMPRESSION, CLICK)).groupBy(KEY).agg(
+        F.count_if(F.col("type") == IMPRESSION).alias("impressions"),
+        F.count_if(F.col("type") == CLICK).alias("clicks"))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        days = [r[0] for r in batch.select("date").distinct().collect()]
-        if days:
-            lake.replace_days(shape(batch), target, days, cache=False)  # batch is cached
-        batch.unpersist()
 
-    w = counts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _start(w, trigger)
+def _store_increments(batch: DataFrame, batch_id: int, advertiser_ids: DataFrame, sink: str,
+                      allowance_days: int) -> None:
+    (on_time_counts(batch, advertiser_ids, allowance_days).write.mode("overwrite")
+     .partitionBy("date").parquet(f"{sink}/batch={batch_id}"))
 
 
 def count_on_time(raw_stream: DataFrame, advertiser_ids: DataFrame, sink: str, checkpoint: str,
                   trigger: dict | None = None, allowance_days: int = ALLOWANCE_DAYS) -> StreamingQuery:
-    """Land final on-time counts of each closed day into a table partitioned by date."""
-    counts = closed_day_counts(on_time_rows(raw_stream, advertiser_ids, allowance_days),
-                               allowance_days)
-    cols = [c for c in counts.columns if c != "date"] + ["date"]
-    return write_closed_days(counts, sink, checkpoint, lambda b: b.select(cols), trigger)
+    """Store each micro-batch's on-time counts; open days are counted as they come."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        _store_increments(batch, batch_id, advertiser_ids, sink, allowance_days)
+
+    w = raw_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return _start(w, trigger)
 
 
-def _table_schema(schema: StructType) -> StructType:
-    return StructType([f for f in schema.fields if f.name != "date"]
-                      + [StructField("date", DateType())])
+def _sum_increments(spark: SparkSession, sink: str, counts: StructType,
+                    last_batch: int | None = None, days: list | None = None) -> DataFrame:
+    """Counts per product-day over the stored batches, up to ``last_batch`` if given."""
+    stored = lake.read_partitioned_or_empty(
+        spark, sink, StructType([*counts.fields, StructField("batch", LongType())]))
+    if last_batch is not None:
+        stored = stored.where(F.col("batch") <= last_batch)
+    if days is not None:
+        stored = stored.where(F.col("date").isin(days))
+    metrics = [f.name for f in counts.fields if f.name not in KEY]
+    return stored.groupBy(KEY).agg(*[F.sum(m).alias(m) for m in metrics])
 
 
 def read_ctr_counts(spark: SparkSession, sink: str) -> DataFrame:
     """Counted CTR table: products with an on-time impression, with their CTR."""
-    counts = lake.read_partitioned_or_empty(spark, sink, _table_schema(CTR_COUNTS))
-    return counts.where(F.col("impressions") >= 1).select(*KEY, "impressions", "clicks",
-                                                          ctr().alias("ctr"))
+    return _sum_increments(spark, sink, CTR_COUNTS).where("impressions >= 1").select(
+        *KEY, "impressions", "clicks", ctr().alias("ctr"))
 
 
 def read_view_counts(spark: SparkSession, sink: str) -> DataFrame:
     """Counted views table."""
-    return lake.read_partitioned_or_empty(spark, sink, _table_schema(VIEW_COUNTS)).select(
-        *KEY, "views")
+    return _sum_increments(spark, sink, VIEW_COUNTS)
 
 
 # --- daily rankings of closed days -----------------------------------------------
 
+PROGRESS = StructType([StructField("landed", LongType()), StructField("batch", LongType())])
+
+
 def rank_closed_days(raw_stream: DataFrame, advertiser_ids: DataFrame, target: str,
                      checkpoint: str, k: int = K, trigger: dict | None = None,
                      allowance_days: int = ALLOWANCE_DAYS) -> StreamingQuery:
-    """Rank each day once its lateness allowance has passed and write its partition.
+    """Rank each day once a row has landed after its deadline, and write its partition.
 
-    The closed days' final counts are ranked with the batch top-k plan.
+    A day is ranked again only if on-time rows of it arrive after that, out of
+    order.  Increments and the latest landing time of each batch are stored
+    beside ``target``, so a replayed batch ranks the same days alike.
     """
-    counts = closed_day_counts(on_time_rows(raw_stream, advertiser_ids, allowance_days),
-                               allowance_days)
+    counts, progress = f"{target.rstrip('/')}-counts", f"{target.rstrip('/')}-progress"
+    is_ctr = "type" in raw_stream.columns
+    schema = CTR_COUNTS if is_ctr else VIEW_COUNTS
 
-    def shape(batch: DataFrame) -> DataFrame:
-        if "impressions" in batch.columns:
-            cands = batch.where(F.col("impressions") >= 1).select(*KEY, ctr().alias("ctr"))
-            return rank_by_ctr(cands, k).select("advertiser_id", "product_id", "ctr", "date")
-        return rank_by_views(batch, k).select("advertiser_id", "product_id", "views", "date")
+    def rank(rows: DataFrame) -> DataFrame:
+        if is_ctr:
+            rows = rows.where("impressions >= 1").select(*KEY, ctr().alias("ctr"))
+            return rank_by_ctr(rows, k).select("advertiser_id", "product_id", "ctr", "date")
+        return rank_by_views(rows, k).select("advertiser_id", "product_id", "views", "date")
 
-    return write_closed_days(counts, target, checkpoint, shape, trigger)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        _store_increments(batch, batch_id, advertiser_ids, counts, allowance_days)
+        (batch.agg(F.unix_seconds(F.max("ingested_at")).alias("landed"))
+         .write.mode("overwrite").parquet(f"{progress}/batch={batch_id}"))
+        landed = lake.read_partitioned_or_empty(spark, progress, PROGRESS)
+        before, now = landed.agg(F.max(F.when(F.col("batch") < batch_id, F.col("landed"))),
+                                 F.max(F.when(F.col("batch") <= batch_id, F.col("landed")))).first()
+        deadline = (F.unix_date("date") + allowance_days + 1) * 86400
+        days = (lake.read_partitioned_or_empty(
+            spark, counts, StructType([StructField("date", DateType()), StructField("batch", LongType())]))
+            .where((F.col("batch") <= batch_id) & (deadline <= F.lit(now)))
+            .where((F.col("batch") == batch_id) | (deadline > F.lit(before)) | F.lit(before is None))
+            .select("date").distinct())
+        closed = [r[0] for r in days.collect()]
+        if closed:
+            lake.replace_days(rank(_sum_increments(spark, counts, schema, batch_id, closed)), target, closed)
+
+    w = raw_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return _start(w, trigger)
 
 
 # --- summary upsert ------------------------------------------------------------------
@@ -236,7 +222,7 @@ def summary_updates(ads_stream: DataFrame, views_stream: DataFrame,
         rows = rows.withColumn("day_start", utc_instant("date"))
         return rows.withWatermark("day_start", retention) if retention else rows
 
-    ads = countable(ads_stream).select(
+    ads = countable(ads_stream).where(F.col("type").isin(IMPRESSION, CLICK)).select(
         "day_start", "date", "advertiser_id",
         (F.col("type") == IMPRESSION).cast("long").alias("impressions"),
         (F.col("type") == CLICK).cast("long").alias("clicks"), F.lit(0).cast("long").alias("views"))
@@ -263,11 +249,12 @@ def upsert_summary(ads_stream: DataFrame, views_stream: DataFrame, advertiser_id
     updates = summary_updates(ads_stream, views_stream, advertiser_ids, retention)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(SUMMARY.fieldNames())
+        rows = batch.select(SUMMARY.fieldNames()).persist()
         table_schema = StructType([f for f in SUMMARY.fields if f.name != "date"]
                                   + [StructField("date", DateType())])
         upsert_advertiser_days(rows.select(table_schema.fieldNames()), target,
                                f"{staging}/batch={batch_id}", table_schema)
+        rows.unpersist()
 
     w = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint))

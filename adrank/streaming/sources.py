@@ -25,6 +25,13 @@ def read_stream(spark: SparkSession, folder: str, schema, glob: str | None = Non
     return reader.load(folder).select(schema.fieldNames())
 
 
+def landing(path: str, table: DataFrame) -> tuple[str, str | None]:
+    """The folder to stream a table from, and the file name to keep if it is a single file."""
+    folder, _, name = path.rpartition("/")
+    single = any(file.endswith(f"/{name}") for file in table.inputFiles())
+    return (folder, name) if single else (path, None)
+
+
 def ads_views_stream(spark: SparkSession, folder: str, glob: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw ad events as a stream: stored columns, day text as is."""
