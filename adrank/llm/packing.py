@@ -67,7 +67,7 @@ class WordEncoder:
     once.  Strings of special tokens within a text are ordinary text.
     """
 
-    CACHED = 1_000_000
+    CACHED = 400_000
     _known: dict[str, dict[bytes, bytes]] = {}  # by tokenizer, kept between a process's tasks
 
     def __init__(self, path: str):
