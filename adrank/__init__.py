@@ -6,8 +6,7 @@ rankings of products, by click-through rate and by views, publishes them to
 date-partitioned tables or a database, and answers recommendation, history and
 statistics questions over the published rankings.  Everything is expressed as
 DataFrame plans so that Catalyst and adaptive execution choose the physical
-strategy; the only Python that runs inside tasks is in the streaming state
-functions and the small model helpers.
+strategy.
 """
 
 __version__ = "0.1.0"
