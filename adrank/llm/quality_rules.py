@@ -2,7 +2,8 @@
 
 A document is scored by how much likelier its words are in trusted texts than
 in the whole corpus: the mean log ratio of two multinomials over hashed
-n-grams.  Every document gets a verdict by fixed thresholds.
+n-grams.  A single n-gram that trusted texts avoid, such as an insult or a
+stray mark, also tells.  Every document gets a verdict by fixed thresholds.
 """
 
 from __future__ import annotations
@@ -16,57 +17,62 @@ WINDOW = 5
 
 
 def quality_verdicts(docs: DataFrame, trusted_ids: DataFrame, min_words: int = 10,
-                     max_repeat_percent: int = 20, width: int = 1, buckets: int = 1 << 16,
-                     min_ratio: float = -0.3) -> DataFrame:
+                     max_repeat_percent: int = 20, width: int = 1, min_docs: int = 5,
+                     min_ratio: float = -0.3, min_gram_ratio: float = -3.0) -> DataFrame:
     """Judge every document.
 
-    ``trusted_ids`` (doc_id) names documents of known good quality; the n-grams of ``width``
-    words are counted over all of them and over all of ``docs``, in
-    ``buckets`` hash buckets.  Returns a row per row of ``docs``: doc_id,
-    text_hash, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed (too few words, or too many in repeated five-word windows),
-    log_ratio (0 without n-grams) and kept.  A null text counts as empty.
-    Without trusted texts nothing is rejected for its log ratio.
+    ``trusted_ids`` (doc_id) names documents of known good quality.  For each n-gram of
+    ``width`` words, the documents that hold it are counted, over the trusted ones and over all of
+    ``docs``; n-grams in fewer than ``min_docs`` documents count as one.  Returns a row per
+    row of ``docs``: doc_id, text_hash, n_words, word_chars, n_symbols, n_dup_lines,
+    n_repeat_words, base_failed (too few words, or too many in repeated five-word windows),
+    log_ratio (the mean over the text's n-grams; 0 without any), least_gram_ratio (the lowest of
+    them) and kept.  A ``min_gram_ratio`` of -3 asks for about twenty trusted documents in which an
+    n-gram should stand but does not.  A null text counts as empty.  Without
+    trusted texts nothing is rejected for its log ratios.
     """
-    grams = _grams(split_words(F.col("text")), width, buckets)
-    trusted = broadcast_if_small(trusted_ids.select("doc_id").distinct())
-
-    def counts(texts: DataFrame, name: str) -> DataFrame:
-        return texts.select(F.explode(grams).alias("gram")).groupBy("gram").agg(F.count("*").alias(name))
-
-    tallies = materialize(counts(docs, "raw").join(
-        counts(docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi"), "target"),
-        "gram", "left").na.fill(0), "ngrams")
-    totals = tallies.agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).first()
+    grams = _grams(split_words(F.col("text")), width)
+    trusted = broadcast_if_small(trusted_ids.select("doc_id", F.lit(1).alias("trusted")).distinct())
+    found = (docs.select("doc_id", "text").join(trusted, "doc_id", "left")
+             .select("trusted", F.explode(F.array_distinct(grams)).alias("gram"))
+             .groupBy("gram").agg(F.count("*").alias("raw"), F.count("trusted").alias("target")))
+    tallies = materialize(
+        found.groupBy(F.when(F.col("raw") >= min_docs, F.col("gram")).alias("gram"))
+        .agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")), "ngrams")
+    totals = tallies.agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"),
+                         F.count("*").alias("grams")).first()
     weight = F.lit(0.0)
     if totals["target"]:
-        share = lambda name: (F.col(name) + 1) / (totals[name] + buckets)
+        share = lambda name: (F.col(name) + 1) / (totals[name] + totals["grams"])
         weight = F.log(share("target") / share("raw"))
-    # At most one row for each bucket, so this side is bounded by the parameter.
-    weights = F.broadcast(tallies.select("gram", weight.alias("weight")))
+    weights = tallies.select("gram", weight.alias("weight"))
+    rare = weights.where("gram is null").first()
+    known = broadcast_if_small(weights.where("gram is not null"), 4_000_000)
 
     measured = docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id",
         text_hash(F.col("text")).alias("text_hash"), _measures(F.col("text")).alias("m"),
         grams.alias("grams"))
+    either = F.when(F.col("gram").isNotNull(), F.coalesce("weight", F.lit(rare["weight"] if rare else 0.0)))
     scored = (measured.select("row", "doc_id", "text_hash", "m", F.explode_outer("grams").alias("gram"))
-              .join(weights, "gram", "left").groupBy("row", "doc_id", "text_hash", "m")
-              .agg(F.coalesce(F.avg("weight"), F.lit(0.0)).alias("log_ratio")))
+              .join(known, "gram", "left").groupBy("row", "doc_id", "text_hash", "m")
+              .agg(F.coalesce(F.avg(either), F.lit(0.0)).alias("log_ratio"),
+                   F.coalesce(F.min("weight"), F.lit(0.0)).alias("least_gram_ratio")))
     failed = ((F.col("n_words") < min_words)
               | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
-    return (scored.select("doc_id", "text_hash", "m.*", "log_ratio")
+    return (scored.select("doc_id", "text_hash", "m.*", "log_ratio", "least_gram_ratio")
             .withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_ratio)))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_ratio)
+                        & (F.col("least_gram_ratio") >= min_gram_ratio)))
 
 
-def _grams(words: Column, width: int, buckets: int) -> Column:
-    """The hash bucket of every n-gram."""
-    bucket = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(buckets)).cast("int")
+def _grams(words: Column, width: int) -> Column:
+    """The hash of every n-gram."""
     if width == 1:
-        return F.transform(words, lambda word: bucket(word))
+        return F.transform(words, lambda word: F.xxhash64(word))
     return bind(words, lambda w: F.transform(
         F.slice(w, 1, F.greatest(F.size(w) - width + 1, F.lit(0))),
-        lambda word, k: bucket(word, *[F.get(w, k + j) for j in range(1, width)])))
+        lambda word, k: F.xxhash64(word, *[F.get(w, k + j) for j in range(1, width)])))
 
 
 def _measures(text: Column) -> Column:

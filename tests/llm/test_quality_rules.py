@@ -24,17 +24,37 @@ def test_measures_and_ratio(spark):
     texts += ["".join(rng.choice(["a ", "b ", "c\n", "é|", "# "]) for _ in range(rng.randrange(90))) for _ in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     trusted = spark.createDataFrame([(k,) for k in range(5, 30)], "doc_id long")
-    buckets = 1 << 30  # no two of these words share a bucket
-    rows = quality_verdicts(docs, trusted, buckets=buckets).orderBy("doc_id").collect()
+    rows = quality_verdicts(docs, trusted, min_docs=3).orderBy("doc_id").collect()
     split = [re.findall(r"[^\x20\x09-\x0D]+", text or "") for text in texts]
-    raw, target = Counter(sum(split, [])), Counter(sum(split[5:30], []))
+    holding = Counter(word for words in split for word in set(words))
+    known = {word for word, n in holding.items() if n >= 3}
+    assert known and known != set(holding)
+
+    def count(part):
+        return Counter(word if word in known else None for words in part for word in set(words))
+
+    raw, target, kinds = count(split), count(split[5:30]), len(known) + 1
+    weight = {x: math.log((target[x] + 1) / (target.total() + kinds) * (raw.total() + kinds) / (raw[x] + 1)) for x in raw}
     for row, text, w in zip(rows, texts, split, strict=True):
         assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == measures(text)
         assert row.base_failed == (row.n_words < 10 or row.n_repeat_words > 0.2 * row.n_words)
-        ratio = sum(math.log((target[x] + 1) / (target.total() + buckets) * (raw.total() + buckets) / (raw[x] + 1))
-                    for x in w) / max(1, len(w))
+        ratio = sum(weight.get(x, weight[None]) for x in w) / max(1, len(w))
         assert math.isclose(row.log_ratio, ratio, abs_tol=1e-9)
-        assert row.kept == (not row.base_failed and row.log_ratio >= -0.3)
+        assert math.isclose(row.least_gram_ratio, min((weight[x] for x in w if x in known), default=0), abs_tol=1e-9)
+        assert row.kept == (not row.base_failed and row.log_ratio >= -0.3 and row.least_gram_ratio >= -3)
+
+
+def test_one_word_that_trusted_texts_avoid(spark):
+    """Made-up texts: a long one with a single insult goes, its clean neighbours stay."""
+    rng = random.Random(3)
+    texts = [" ".join(rng.choice(["the", "sea", "was", "calm", "and", "grey", f"w{rng.randrange(10**6)}"])
+                      for _ in range(200)) for _ in range(400)]
+    rude = set(range(300, 400))
+    texts = [f"{text} blockhead" if k in rude else text for k, text in enumerate(texts)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    trusted = spark.createDataFrame([(k,) for k in range(200)], "doc_id long")
+    verdicts = quality_verdicts(docs, trusted, max_repeat_percent=100)
+    assert {r.doc_id for r in verdicts.where("not kept").collect()} == rude
 
 
 def test_odd_rows(spark):
