@@ -185,18 +185,20 @@ def migrate_published_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # --- lookups and statistics ---------------------------------------------------
 
+def _recommendations(t: Tables, model: str) -> DataFrame:
+    day = daily.data_day(LOOKUP_TODAY)
+    return lookups.recommendations(t.published_top_ctr(day, day), t.published_top_views(day, day),
+                                   t.advertiser_ids(), model, LOOKUP_TODAY)
+
+
 def recommendations_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yesterday's CTR recommendations of every listed advertiser (model 'TopCTR')."""
-    t = Tables(spark, tables_dir)
-    return lookups.recommendations(t.published_top_ctr(), t.published_top_views(),
-                                   t.advertiser_ids(), "TopCTR", LOOKUP_TODAY)
+    return _recommendations(Tables(spark, tables_dir), "TopCTR")
 
 
 def recommendations_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yesterday's views recommendations of every listed advertiser (model 'topViews')."""
-    t = Tables(spark, tables_dir)
-    return lookups.recommendations(t.published_top_ctr(), t.published_top_views(),
-                                   t.advertiser_ids(), "topViews", LOOKUP_TODAY)
+    return _recommendations(Tables(spark, tables_dir), "topViews")
 
 
 def recommendations_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,8 +209,9 @@ def recommendations_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 def history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both models' rows of the last eight days and later, per listed advertiser."""
     t = Tables(spark, tables_dir)
-    return lookups.history(t.published_top_ctr(), t.published_top_views(), t.advertiser_ids(),
-                           LOOKUP_TODAY)
+    since = LOOKUP_TODAY - dt.timedelta(days=lookups.HISTORY_DAYS)
+    return lookups.history(t.published_top_ctr(since), t.published_top_views(since),
+                           t.advertiser_ids(), LOOKUP_TODAY)
 
 
 def most_viewed_product(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -93,11 +93,10 @@ def first_seen(ads_views: DataFrame, product_views: DataFrame,
 def event_share(log: DataFrame) -> DataFrame:
     """(advertiser_id, rows, share) of all log rows, nulls in the total.
 
-    The per-advertiser counts are persisted, and the grand total is summed
-    from them into one driver-side number.
+    The total is one count, which a Parquet log answers from its footers.
     """
-    counts = log.groupBy("advertiser_id").agg(F.count(F.lit(1)).alias("rows")).persist()
-    total = counts.agg(F.sum("rows")).first()[0] or 0
+    counts = log.groupBy("advertiser_id").agg(F.count(F.lit(1)).alias("rows"))
+    total = log.count()
     return (counts.where(F.col("advertiser_id").isNotNull())
             .withColumn("share", F.col("rows") / F.lit(float(total) if total else None)))
 

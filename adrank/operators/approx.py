@@ -45,10 +45,10 @@ def heavy_hitter_products(product_views: DataFrame, advertiser_ids: DataFrame,
 
     Counts come from one partial-then-final aggregate (exact, so well within
     any approximation bound); the total is one driver-side number summed from
-    the per-pair counts, which are persisted for the second use.
+    the per-pair counts, which are checkpointed for the second use.
     """
     pairs = (countable(product_views, advertiser_ids).groupBy("advertiser_id", "product_id")
-             .agg(F.count(F.lit(1)).alias("approx_views")).persist())
+             .agg(F.count(F.lit(1)).alias("approx_views")).checkpoint())
     total = pairs.agg(F.sum("approx_views")).first()[0] or 0
     return pairs.where(F.col("approx_views") >= F.lit(min_share * total))
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrank import schemas
-from adrank.functions.days import parse_day
+from adrank.functions.days import parse_day, raw_day_between
 from adrank.sources.logs import read_raw
 
 
@@ -23,10 +26,23 @@ def typed_top_views(raw: DataFrame) -> DataFrame:
 
 
 def read_published_top_ctr(spark: SparkSession, path: str, fmt: str = "parquet",
+                           start: dt.date | str | None = None, end: dt.date | str | None = None,
                            options: dict | None = None) -> DataFrame:
-    return typed_top_ctr(read_raw(spark, path, schemas.PUBLISHED_TOP_CTR_RAW, fmt, options))
+    """Published CTR rankings; a day range is pushed to the scan, a bound of None is open."""
+    raw = read_raw(spark, path, schemas.PUBLISHED_TOP_CTR_RAW, fmt, options)
+    return _in_days(typed_top_ctr, raw, start, end)
 
 
 def read_published_top_views(spark: SparkSession, path: str, fmt: str = "parquet",
+                             start: dt.date | str | None = None, end: dt.date | str | None = None,
                              options: dict | None = None) -> DataFrame:
-    return typed_top_views(read_raw(spark, path, schemas.PUBLISHED_TOP_VIEWS_RAW, fmt, options))
+    """Published views rankings, like :func:`read_published_top_ctr`."""
+    raw = read_raw(spark, path, schemas.PUBLISHED_TOP_VIEWS_RAW, fmt, options)
+    return _in_days(typed_top_views, raw, start, end)
+
+
+def _in_days(typed: Callable[[DataFrame], DataFrame], raw: DataFrame, start: dt.date | str | None,
+             end: dt.date | str | None) -> DataFrame:
+    if start is None and end is None:
+        return typed(raw)
+    return typed(raw.where(raw_day_between("date", start, end))).where(F.col("date").isNotNull())

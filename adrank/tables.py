@@ -48,13 +48,15 @@ class Tables:
     def advertiser_ids(self) -> DataFrame:
         return logs.read_advertiser_ids(self.spark, self.path("advertiser_ids"), self.fmt)
 
-    def published_top_ctr(self) -> DataFrame:
+    def published_top_ctr(self, start: dt.date | str | None = None,
+                          end: dt.date | str | None = None) -> DataFrame:
         return published.read_published_top_ctr(self.spark, self.path("published_top_ctr"),
-                                                 self.fmt)
+                                                self.fmt, start, end)
 
-    def published_top_views(self) -> DataFrame:
+    def published_top_views(self, start: dt.date | str | None = None,
+                            end: dt.date | str | None = None) -> DataFrame:
         return published.read_published_top_views(self.spark, self.path("published_top_views"),
-                                                   self.fmt)
+                                                  self.fmt, start, end)
 
     def published_top_ctr_raw(self) -> DataFrame:
         return logs.read_raw(self.spark, self.path("published_top_ctr"),

@@ -4,6 +4,7 @@ import contextlib
 import datetime as dt
 import io
 
+from adrank import jobs
 from adrank.operators import counts, rankings
 from adrank.tables import Tables
 from conftest import data_dir
@@ -32,6 +33,14 @@ def test_day_range_is_pushed_to_the_scan(spark):
     assert "LessThanOrEqual(date,2024-05-16)" in p
 
 
+def test_published_lookups_push_their_days_to_the_scan(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    one = plan(t.published_top_ctr("2024-04-30", "2024-04-30"))
+    assert "GreaterThanOrEqual(date,2024-04-30)" in one and "LessThanOrEqual(date,2024-04-30)" in one
+    for job in (jobs.recommendations_ctr, jobs.recommendations_views, jobs.history):
+        assert "GreaterThanOrEqual(date,2024-04-" in plan(job(spark, data_dir("sf0.001")))
+
+
 def test_counts_read_only_needed_columns(spark):
     t = Tables(spark, data_dir("sf0.001"))
     p = plan(counts.views_by_product(t.product_views(), t.advertiser_ids()))
