@@ -21,13 +21,17 @@ from adrank.llm.common import broadcast_if_small, materialize
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|svg)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|textarea|title)\b.*?(?:</\1\s*>|\Z)"
+    r"|<svg\b(?:[^>]*/>|.*?(?:</svg\s*>|\Z))"
     r"|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.I | re.S)
+    # A quote opens a value only after "="; elsewhere, as in <a href=/it's>, it is a plain character.
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>=]|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*)(?:>|\Z)", re.I | re.S)
 _CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span "
              "strike strong sub sup time tt u var".split())
+#: Blocks of text; what holds them is the container that collects their votes.
+TEXT_BLOCKS = set("p h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd blockquote pre address figure figcaption".split())
 #: Opening one of these closes an open one of the same group, as in HTML's own rules.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -41,18 +45,24 @@ SPACE = re.compile(r"\s+")
 
 
 class Element:
-    """An open element: its name for voting, and whether its text can be main text."""
+    """An open element: the container it belongs to, and whether its text can be main text.
 
-    __slots__ = ("tag", "path", "aside", "link")
+    An article is one container with all that is in it; an article within it is a reader's comment.
+    """
+
+    __slots__ = ("tag", "path", "aside", "link", "article")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         names = " ".join(a or b or c for a, b, c in _CLASS.findall(attributes)) if "=" in attributes else ""
-        general = ".".join(sorted({re.sub(r"\d+", "", name) for name in names.split()} - {""}))
-        self.tag = tag
-        self.path = f"{parent.path if parent else ''}/{tag}{'.' * bool(general)}{general}"
-        inside = parent is not None and "/article" in parent.path
+        inside = parent is not None and parent.article
+        self.tag, self.article = tag, inside or tag == "article"
+        self.path = parent.path if parent else ""
+        if not (inside or tag in INLINE or tag in TEXT_BLOCKS or (tag == "section" and not names)):
+            general = ".".join(sorted({re.sub(r"\d+", "", name) for name in names.split()} - {""}))
+            self.path += f"/{tag}{'.' * bool(general)}{general}"
         self.aside = (parent is not None and parent.aside) or tag in ASIDE_TAGS or (
-            tag == "header" and not inside) or (tag not in ("html", "body") and bool(ASIDE_NAMES.search(names)))
+            tag == ("article" if inside else "header")) or (
+            tag not in ("html", "body") and bool(ASIDE_NAMES.search(names)))
         self.link = tag == "a" or (parent is not None and parent.link)
 
 
@@ -61,14 +71,11 @@ def blocks(page: str) -> Iterator[tuple[str, str, int]]:
     stack: list[Element] = []
     parts, linked, at = [], 0, 0
 
-    def container() -> str:
-        return next((e.path for e in reversed(stack) if e.tag not in INLINE and e.tag != "p"), "/page")
-
     def close() -> Iterator[tuple[str, str, int]]:
         nonlocal parts, linked
         text = SPACE.sub(" ", "".join(parts)).strip()
         if text:
-            yield container(), text, linked
+            yield (stack[-1].path if stack else "") or "/page", text, linked
         parts, linked = [], 0
 
     def add(raw: str) -> None:
@@ -90,14 +97,16 @@ def blocks(page: str) -> Iterator[tuple[str, str, int]]:
         elif tag in VOID:
             continue
         elif token[2]:
-            if any(e.tag == tag for e in stack):
-                if tag not in INLINE:
+            opened = next((k for k in reversed(range(len(stack))) if stack[k].tag == tag), None)
+            if opened is not None:
+                if any(e.tag not in INLINE for e in stack[opened:]):
                     yield from close()
-                while stack.pop().tag != tag:
-                    pass
+                del stack[opened:]
         else:
             if tag not in INLINE:
                 yield from close()
+                if tag == "body":  # ends a head left open
+                    stack = [e for e in stack if e.tag == "html"]
                 # A new block ends an open paragraph, with what was left open in it.
                 ends = next((k for k, e in enumerate(stack) if e.tag == "p"), None)
                 if ends is not None:

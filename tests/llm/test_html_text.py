@@ -30,6 +30,22 @@ def test_the_host_outvotes_an_odd_page(spark):
     assert found[0] == PROSE and found[9] == "Brief." and found[10] == PROSE * 3
 
 
+def test_subdivisions_keep_what_stands_around_them(spark):
+    parts = f"<div class='part'><p>{PROSE}</p></div>" * 3
+    article = page(f"<article><h1>Head</h1><p>Lead.</p>{parts}<article><p>A reader's reply. {PROSE}</p></article></article>")
+    plain = page(f"<div class='post'><h1>Head</h1>Lead.<section><p>{PROSE}</p></section><blockquote>{PROSE}</blockquote>"
+                 f"<ul><li>{PROSE}</ul></div>")
+    pages = spark.createDataFrame([(1, "//a", article), (2, "//b", plain)], "page_id long, url string, html string")
+    assert {r.text for r in extract_text(pages).collect()} == {"\n".join(["Head", "Lead.", PROSE, PROSE, PROSE])}
+
+
+def test_careless_markup(spark):
+    rows = [(1, "//a", f"<head><title>x</title><body><p>{PROSE}<svg width='1'/> <a href=/it's>It's</a> good"),
+            (2, "//b", f"<div class='post'><p>{PROSE}</p><a href='#'><div>In a link</a>after it</div>")]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {1: f"{PROSE} It's good", 2: f"{PROSE}\nIn a link\nafter it"}
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (1, None, ""), (None, "x", "no markup &lt; at all"), (2, "http://h", "<p>cut off <b"), (2, "//h", "<script>")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
