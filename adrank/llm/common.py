@@ -55,7 +55,7 @@ def join_by_key(left: DataFrame, right: DataFrame, keys: list[str], how: str = "
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
     """Hint a broadcast only after counting the rows; larger sides are shuffled."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -10,8 +10,8 @@ The join never forms all pairs of a group.  It works on distinct shingle sets:
 3. Each neighbourhood is searched by T-occurrence: of a set's inverted lists
    the short ones are merged, the long ones only probed by binary search for
    sets that can still reach the required overlap.
-   A neighbourhood too large for a task is cut into slices, and every pair of
-   slices is searched.
+   A large neighbourhood is cut into slices, and every pair of slices is
+   searched, so that many tasks share the work.
 
 Sets are named by 64-bit hashes.
 """
@@ -33,8 +33,11 @@ from adrank.llm.shingles import chunks, mix, shingle_sets
 
 #: A sketch holds this part of a set beyond what one common shingle needs.
 EXTRA = 20
-#: Shingles in one slice of a neighbourhood.
-SLICE_SHINGLES = 2_000_000
+#: Shingles from which a neighbourhood is cut, into SPREAD slices at first.
+SLICE_SHINGLES = 125_000
+SPREAD = 8
+#: The most shingles in a slice; larger neighbourhoods get more slices.
+MAX_SLICE_SHINGLES = 2_000_000
 #: Weight of a merged list entry against a probe when choosing the long lists.
 PROBE_WEIGHT = 0.5
 
@@ -122,8 +125,10 @@ def _neighbourhoods(sketches: DataFrame, percent: int) -> DataFrame:
     edges = rare.join(least, "shingle").select(F.col("set_id").alias("a"), F.col("least").alias("b"))
     members = connected_components(edges).withColumnRenamed("node", "set_id").join(
         rare.select("set_id", "n_shingles").distinct(), "set_id")
-    slices = members.groupBy("root").agg(
-        F.ceil(F.sum("n_shingles") / SLICE_SHINGLES).cast("int").alias("slices"))
+    total = F.sum("n_shingles")
+    slices = members.groupBy("root").agg(F.greatest(
+        F.least(F.ceil(total / SLICE_SHINGLES), F.lit(SPREAD)),
+        F.ceil(total / MAX_SLICE_SHINGLES)).cast("int").alias("slices"))
     return materialize(members.join(slices, "root").select("set_id", "root", "slices"), "near")
 
 
@@ -154,7 +159,7 @@ def _searcher(width: int, percent: int) -> Callable:
             keys = batch.select(["root", "low", "high", "part", "set_id", "copies"]).to_pylist()
             for row, shingle_set in zip(keys, shingle_sets(batch.column("text"), width)):
                 here = (row["root"], row["low"], row["high"])
-                if place not in (None, here) and (shingles > SLICE_SHINGLES // 4 or here[2]):
+                if place not in (None, here) and (shingles > MAX_SLICE_SHINGLES // 4 or here[2]):
                     yield _linked(gathered, percent)
                     gathered, shingles = {}, 0
                 place = here

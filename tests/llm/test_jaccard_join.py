@@ -50,6 +50,7 @@ def made_up_rows(seed):
 def test_equals_brute_force(spark, monkeypatch, width, percent, slice_size):
     if slice_size:  # neighbourhoods then span several slices
         monkeypatch.setattr(jj, "SLICE_SHINGLES", slice_size)
+        monkeypatch.setattr(jj, "MAX_SLICE_SHINGLES", 4 * slice_size)
     rows = made_up_rows(width)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     found = sorted(map(tuple, jj.jaccard_join(docs, width, percent).collect()))
