@@ -2,8 +2,9 @@
 
 A document is scored by how much likelier its words are in trusted texts than
 in the whole corpus: the mean log ratio of two multinomials over hashed
-n-grams.  A single n-gram that trusted texts avoid, such as an insult or a
-stray mark, also tells.  Every document gets a verdict by fixed thresholds.
+n-grams.  The n-grams of a text that trusted texts avoid, such as insults or
+stray marks, also tell: their evidence adds up, so that none of them has to be frequent.
+Every document gets a verdict by fixed thresholds.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ RARE = 50_000
 
 def quality_verdicts(docs: DataFrame, trusted_ids: DataFrame, min_words: int = 10,
                      max_repeat_percent: int = 20, width: int = 1, min_docs: int = 5,
-                     min_ratio: float = -0.3, min_gram_ratio: float = -3.0) -> DataFrame:
+                     min_ratio: float = -0.3, avoided: float = -1.75,
+                     min_avoided_ratio: float = -3.0) -> DataFrame:
     """Judge every document.
 
     ``trusted_ids`` (doc_id) names documents of known good quality.  For each n-gram of
@@ -28,10 +30,11 @@ def quality_verdicts(docs: DataFrame, trusted_ids: DataFrame, min_words: int = 1
     ``docs``; n-grams in fewer than ``min_docs`` documents, or in fewer than one of RARE, count as one.  Returns a row per
     row of ``docs``: doc_id, text_hash, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed (too few words, or too many in repeated five-word windows),
-    log_ratio (the mean over the text's n-grams; 0 without any), least_gram_ratio (the lowest of
-    them) and kept.  A ``min_gram_ratio`` of -3 asks for about twenty trusted documents in which an
-    n-gram should stand but does not.  A null text counts as empty.  Without
-    trusted texts nothing is rejected for its log ratios.
+    log_ratio (the mean over the text's n-grams; 0 without any), avoided_ratio (the sum over its
+    different n-grams with a ratio below ``avoided``) and kept.  An n-gram falls below -1.75 when about
+    five trusted documents should hold it and none does; two such n-grams, or one that
+    twenty should hold, fall below a ``min_avoided_ratio`` of -3.  A null text counts as empty.
+    Without trusted texts nothing is rejected for its log ratios.
     """
     grams = _grams(split_words(F.col("text")), width)
     trusted = broadcast_if_small(trusted_ids.select("doc_id", F.lit(1).alias("trusted")).distinct())
@@ -58,16 +61,21 @@ def quality_verdicts(docs: DataFrame, trusted_ids: DataFrame, min_words: int = 1
         text_hash(F.col("text")).alias("text_hash"), _measures(F.col("text")).alias("m"),
         grams.alias("grams"))
     either = F.when(F.col("gram").isNotNull(), F.coalesce("weight", F.lit(rare["weight"] if rare else 0.0)))
-    scored = (measured.select("row", "doc_id", "text_hash", "m", F.explode_outer("grams").alias("gram"))
+    # Equal n-grams stand side by side, so that each counts once for what trusted texts avoid.
+    marked = bind(F.sort_array("grams"), lambda g: F.transform(g, lambda gram, k: record(
+        gram=gram, first=~F.get(g, k - 1).eqNullSafe(gram))))
+    scored = (measured.select("row", "doc_id", "text_hash", "m", F.explode_outer(marked).alias("g"))
+              .select("row", "doc_id", "text_hash", "m", "g.*")
               .join(known, "gram", "left").groupBy("row", "doc_id", "text_hash", "m")
               .agg(F.coalesce(F.avg(either), F.lit(0.0)).alias("log_ratio"),
-                   F.coalesce(F.min("weight"), F.lit(0.0)).alias("least_gram_ratio")))
+                   F.coalesce(F.sum(F.when(F.col("first") & (F.col("weight") < avoided), F.col("weight"))),
+                              F.lit(0.0)).alias("avoided_ratio")))
     failed = ((F.col("n_words") < min_words)
               | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
-    return (scored.select("doc_id", "text_hash", "m.*", "log_ratio", "least_gram_ratio")
+    return (scored.select("doc_id", "text_hash", "m.*", "log_ratio", "avoided_ratio")
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_ratio)
-                        & (F.col("least_gram_ratio") >= min_gram_ratio)))
+                        & (F.col("avoided_ratio") >= min_avoided_ratio)))
 
 
 def _grams(words: Column, width: int) -> Column:

@@ -24,7 +24,7 @@ def test_measures_and_ratio(spark):
     texts += ["".join(rng.choice(["a ", "b ", "c\n", "é|", "# "]) for _ in range(rng.randrange(90))) for _ in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     trusted = spark.createDataFrame([(k,) for k in range(5, 30)], "doc_id long")
-    rows = quality_verdicts(docs, trusted, min_docs=3).orderBy("doc_id").collect()
+    rows = quality_verdicts(docs, trusted, min_docs=3, avoided=-0.1).orderBy("doc_id").collect()
     split = [re.findall(r"[^\x20\x09-\x0D]+", text or "") for text in texts]
     holding = Counter(word for words in split for word in set(words))
     known = {word for word, n in holding.items() if n >= 3}
@@ -40,8 +40,10 @@ def test_measures_and_ratio(spark):
         assert row.base_failed == (row.n_words < 10 or row.n_repeat_words > 0.2 * row.n_words)
         ratio = sum(weight.get(x, weight[None]) for x in w) / max(1, len(w))
         assert math.isclose(row.log_ratio, ratio, abs_tol=1e-9)
-        assert math.isclose(row.least_gram_ratio, min((weight[x] for x in w if x in known), default=0), abs_tol=1e-9)
-        assert row.kept == (not row.base_failed and row.log_ratio >= -0.3 and row.least_gram_ratio >= -3)
+        avoided = sum(weight[x] for x in set(w) & known if weight[x] < -0.1)
+        assert math.isclose(row.avoided_ratio, avoided, abs_tol=1e-9)
+        assert row.kept == (not row.base_failed and row.log_ratio >= -0.3 and row.avoided_ratio >= -3)
+    assert any(row.avoided_ratio < 0 for row in rows)
 
 
 def test_one_word_that_trusted_texts_avoid(spark):
@@ -57,6 +59,20 @@ def test_one_word_that_trusted_texts_avoid(spark):
     assert {r.doc_id for r in verdicts.where("not kept").collect()} == rude
 
 
+def test_rare_words_that_trusted_texts_avoid(spark):
+    """Made-up texts: two insults tell together what each is too rare to tell; one of them, repeated, does not."""
+    rng = random.Random(4)
+    texts = [" ".join(rng.choice(["the", "sea", "was", "calm", "and", "grey", f"w{rng.randrange(10**6)}"])
+                      for _ in range(200)) for _ in range(400)]
+    rude = set(range(380, 400))
+    texts = [f"{text} blockhead numskull" if k in rude else text for k, text in enumerate(texts)]
+    texts[379] += " blockhead" * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    trusted = spark.createDataFrame([(k,) for k in range(200)], "doc_id long")
+    verdicts = quality_verdicts(docs, trusted, max_repeat_percent=100)
+    assert {r.doc_id for r in verdicts.where("not kept").collect()} == rude
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, "w " * 3, 5), (1, "w " * 3, 5), (None, None, None)],
                                  "doc_id long, text string, gram int")
