@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from adrank.llm.common import bind, broadcast_if_small, materialize, record, split_words, text_hash
 
 WINDOW = 5
-#: An n-gram in fewer than one of so many documents says nothing by itself.
-RARE = 50_000
 
 
 def quality_verdicts(docs: DataFrame, trusted_ids: DataFrame, min_words: int = 10,
@@ -27,7 +25,7 @@ def quality_verdicts(docs: DataFrame, trusted_ids: DataFrame, min_words: int = 1
 
     ``trusted_ids`` (doc_id) names documents of known good quality.  For each n-gram of
     ``width`` words, the documents that hold it are counted, over the trusted ones and over all of
-    ``docs``; n-grams in fewer than ``min_docs`` documents, or in fewer than one of RARE, count as one.  Returns a row per
+    ``docs``; n-grams in fewer than ``min_docs`` documents count as one.  Returns a row per
     row of ``docs``: doc_id, text_hash, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed (too few words, or too many in repeated five-word windows),
     log_ratio (the mean over the text's n-grams; 0 without any), avoided_ratio (the sum over its
@@ -41,8 +39,7 @@ def quality_verdicts(docs: DataFrame, trusted_ids: DataFrame, min_words: int = 1
     found = (docs.select("doc_id", "text").join(trusted, "doc_id", "left")
              .select("trusted", F.explode(F.array_distinct(grams)).alias("gram"))
              .groupBy("gram").agg(F.count("*").alias("raw"), F.count("trusted").alias("target")))
-    # A share of the documents, so the n-grams with a weight of their own stay few in any corpus.
-    own = F.col("raw") >= max(min_docs, docs.count() // RARE)
+    own = F.col("raw") >= min_docs
     tallies = materialize(
         found.groupBy(F.when(own, F.col("gram")).alias("gram"))
         .agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")), "ngrams")

@@ -73,6 +73,14 @@ def test_rare_words_that_trusted_texts_avoid(spark):
     assert {r.doc_id for r in verdicts.where("not kept").collect()} == rude
 
 
+def test_rare_words_count_in_a_large_corpus(spark):
+    """Made-up texts: a word in six of them has a weight of its own, however many others there are."""
+    docs = spark.range(350_000).selectExpr("id as doc_id", "if(id < 6, 'calm sea blockhead', 'calm sea') as text")
+    trusted = docs.where("doc_id >= 6").select("doc_id")
+    verdicts = quality_verdicts(docs, trusted, min_words=1)
+    assert {r.doc_id for r in verdicts.where("avoided_ratio < 0").collect()} == set(range(6))
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, "w " * 3, 5), (1, "w " * 3, 5), (None, None, None)],
                                  "doc_id long, text string, gram int")
