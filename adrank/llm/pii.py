@@ -27,8 +27,7 @@ _TOKEN = r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9](?:[A-Za-z0-9._-]*[A-Za-z0-9])?"
 _BYTE = r"^0*+(?:[0-9]{0,2}|1[0-9][0-9]|2[0-4][0-9]|25[0-5])$"
 
 
-def find_identifiers(docs: DataFrame, min_seeds: int = 5, confidence: float = 0.8, min_digits: int = 5,
-                     rounds: int = 3) -> DataFrame:
+def find_identifiers(docs: DataFrame, min_seeds: int = 5, confidence: float = 0.8, min_digits: int = 5) -> DataFrame:
     """Locate identifiers in every text.
 
     Returns a row per row of ``docs``: doc_id, ``base`` and ``spans``, arrays of
@@ -43,7 +42,7 @@ def find_identifiers(docs: DataFrame, min_seeds: int = 5, confidence: float = 0.
     mentions = materialize(
         docs.where(F.col("text").rlike("[0-9@]")).dropDuplicates(KEYS)
         .select(*KEYS, F.explode(_mentions(F.col("text"), min_digits)).alias("m")).select(*KEYS, "m.*"), "mentions")
-    learnt = _bootstrap(mentions, min_seeds, confidence, rounds)
+    learnt = _bootstrap(mentions, min_seeds, confidence)
     span = F.struct("start", "rank", "end", "kind")
     base = mentions.where("kind is not null")
     more = (mentions.where("kind is null").drop("kind", "rank").join(broadcast_if_small(learnt), "value")
@@ -117,7 +116,7 @@ def _mentions(text: Column, min_digits: int) -> Column:
         start=m.start, end=m.end, value=m.value, rank=m.rank, kind=m.kind, pattern=pattern(m))))
 
 
-def _bootstrap(mentions: DataFrame, min_seeds: int, confidence: float, rounds: int) -> DataFrame:
+def _bootstrap(mentions: DataFrame, min_seeds: int, confidence: float) -> DataFrame:
     """Values learnt to be identifiers: value and kind."""
     edges = materialize(mentions.where("pattern <> ''").groupBy("pattern", "value").agg(F.max("kind").alias("seed")), "edges")
     values = edges.groupBy("pattern").agg(F.count("*").alias("values"))
@@ -125,8 +124,9 @@ def _bootstrap(mentions: DataFrame, min_seeds: int, confidence: float, rounds: i
     unknown = edges.where("seed is null").select("pattern", "value")
     best = Window.partitionBy("value").orderBy(F.desc("score"), "kind")
     learnt = materialize(seeds.select("value", "kind", "score").limit(0), "learnt")
-    size = 0
-    for _ in range(rounds):
+    size, grown = -1, 0
+    while grown > size:  # until a round adds no value
+        size = grown
         known = seeds.union(unknown.join(learnt, "value").select("pattern", "value", "kind", "score"))
         reliable = (known.groupBy("pattern", "kind").agg(F.sum("score").alias("sum"), F.count("*").alias("known"))
                     .where(F.col("known") >= min_seeds).join(values, "pattern")
@@ -136,7 +136,4 @@ def _bootstrap(mentions: DataFrame, min_seeds: int, confidence: float, rounds: i
             unknown.join(reliable, "pattern").groupBy("value", "kind").agg(F.max("score").alias("score"))
             .withColumn("place", F.row_number().over(best)).where("place = 1").drop("place"), "learnt")
         grown = learnt.count()
-        if grown == size:
-            break
-        size = grown
     return learnt.select("value", "kind")

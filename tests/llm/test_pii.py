@@ -51,3 +51,16 @@ def test_patterns_find_unseen_identifiers(spark):
     assert found[13] == found[14] == "" and found[0] == "phone:18:33"
     assert len(rows) == 17 and all(r.b == "" for r in rows if r.doc_id > 11)
     assert find_identifiers(docs.limit(0)).collect() == []
+
+
+def test_learns_through_long_chains(spark):
+    """Each place names values that the next one shares; all are made up."""
+    texts = [f"Please call me at +1 555 555-01{k:02d} today" for k in range(20)]
+    places = ["me at", "dial now", "ring us", "phone desk", "mobile no", "office line"]
+    for k, (here, after) in enumerate(zip(places, places[1:])):
+        for n in range(5):
+            texts += [f"Please {here} 77{k}00{n} today", f"Please {after} 77{k}00{n} today"]
+    texts.append("Please office line 9990001 today")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.s for r in find_identifiers(docs, confidence=0.01).select("doc_id", span_text("spans").alias("s")).collect()}
+    assert found[len(texts) - 1] == "phone:19:26"
