@@ -24,6 +24,11 @@ _CARD = r"[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: Letters and digits with a digit early on: what an unknown identifier may look like.
 _TOKEN = r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9](?:[A-Za-z0-9._-]*[A-Za-z0-9])?"
+#: Such a token without letters, and several of them parted by single spaces or with one in brackets.
+_NUMBER = r"(?![0-9._-]*+[A-Za-z])[0-9](?:[0-9._-]*[0-9])?+"
+_BRACKETED = r"[(\[][0-9]++[)\]][\x20.-]?"
+_GROUPS = (rf"(?<![A-Za-z0-9])(?<![0-9][._-])(?:{_BRACKETED})?+{_NUMBER}"
+           rf"(?:(?:[\x20.-]?{_BRACKETED}|\x20){_NUMBER})*+")
 _BYTE = r"^0*+(?:[0-9]{0,2}|1[0-9][0-9]|2[0-4][0-9]|25[0-5])$"
 
 
@@ -33,7 +38,8 @@ def find_identifiers(docs: DataFrame, min_seeds: int = 5, confidence: float = 0.
     Returns a row per row of ``docs``: doc_id, ``base`` and ``spans``, arrays of
     (start, rank, end, kind) sorted by start and rank, the kind's place in KINDS;
     offsets count code points.  ``base`` has the matches of the fixed patterns, ``spans``
-    also those learnt: tokens with ``min_digits`` digits or more after patterns that
+    also those learnt: tokens, or groups of digits such as (555) 123-4567, with
+    ``min_digits`` digits or more after patterns that
     at least ``min_seeds`` different known values follow and whose reliability reaches
     ``confidence``.  Null and empty texts have none.  Rows equal in id and text get equal results.
     """
@@ -107,12 +113,15 @@ def _mentions(text: Column, min_digits: int) -> Column:
         start=m.start, end=m.end, value=m.value, rank=F.lit(rank).cast("int"), kind=F.lit(kind).cast("string")))
     seeds = F.concat(*[F.when(possible, named(F.filter(_matches(text, pattern), check), rank, kind)).otherwise(empty)
                        for rank, (kind, (possible, pattern, check)) in enumerate(checks.items())])
-    tokens = named(F.filter(_matches(text, _TOKEN), lambda m: length(m) >= min_digits), None, None)
-    free = lambda base: F.filter(tokens, lambda m: ~F.exists(base, lambda b: (b.start < m.end) & (m.start < b.end)))
+    candidates = lambda pattern: named(F.filter(_matches(text, pattern), lambda m: length(m) >= min_digits), None, None)
+    groups = F.when(text.rlike(r"[0-9][\x20.()\[\]-]{1,3}[0-9]"), candidates(_GROUPS)).otherwise(empty)
+    free = lambda found, taken: F.filter(found, lambda m: ~F.exists(taken, lambda b: (b.start < m.end) & (m.start < b.end)))
+    # Where a run of groups touches a seed, its tokens still count one by one.
+    add = lambda taken, found: bind(taken, lambda t: F.concat(t, free(found, t)))
     before = lambda m: F.regexp_extract(
         F.substr(text, F.greatest(m.start - 63, F.lit(1)), F.least(m.start, F.lit(64))), r"(\S+\s+\S+)\s*$", 1)
     pattern = lambda m: F.regexp_replace(F.regexp_replace(F.lower(before(m)), "[0-9]", "0"), r"\s+", " ")
-    return bind(seeds, lambda base: F.transform(F.concat(base, free(base)), lambda m: record(
+    return bind(add(add(seeds, groups), candidates(_TOKEN)), lambda found: F.transform(found, lambda m: record(
         start=m.start, end=m.end, value=m.value, rank=m.rank, kind=m.kind, pattern=pattern(m))))
 
 

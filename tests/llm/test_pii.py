@@ -53,6 +53,18 @@ def test_patterns_find_unseen_identifiers(spark):
     assert find_identifiers(docs.limit(0)).collect() == []
 
 
+def test_numbers_in_groups(spark):
+    """Numbers written in groups are found whole, also beside a seed; all are made up."""
+    texts = [f"Please call me at +1 555 555-01{k:02d} today" for k in range(40)]
+    numbers = ["555 123 4567", "(555) 123-4567", "555.123.4568", "555 (123) 4569", "5550123"]
+    texts += [f"Please call me at {number} today" for number in numbers]
+    texts += ["Please call me at 5550123 10.0.0.1 today", "It took 12 345 678 years", "1 " * 2_000, "(1) " * 2_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r.s for r in find_identifiers(docs).orderBy("doc_id").select(span_text("spans").alias("s")).collect()]
+    assert found[40:45] == [f"phone:18:{18 + len(number)}" for number in numbers]
+    assert found[45:] == ["phone:18:25,ip:26:34", "", "", ""]
+
+
 def test_learns_through_long_chains(spark):
     """Each place names values that the next one shares; all are made up."""
     texts = [f"Please call me at +1 555 555-01{k:02d} today" for k in range(20)]
