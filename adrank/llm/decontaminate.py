@@ -43,10 +43,10 @@ def phrase_matches(docs: DataFrame, items: DataFrame, width: int = 13, slop: int
     as sorted strings) and near_item_ids (items with a phrase whose rarest
     terms stand within ``slop`` words of their places, exact ones included).
     Null and empty texts have no words and match nothing, nor do items without
-    words or without an id.  Rows equal in id and text get equal results.
+    words.  Items without an id count in n_hit, but have nothing to add to the ids.  Rows equal in id and text get equal results.
     """
     docs = docs.select("doc_id", text_hash(F.col("text")).alias("_text_hash"), "text")
-    wanted = materialize(phrases(items.where("item_id is not null"), width), "phrases")
+    wanted = materialize(phrases(items, width), "phrases")
     anchors = materialize(_rarest_terms(docs, wanted), "anchors")
     starts = materialize(_possible_starts(docs, anchors), "postings")
 

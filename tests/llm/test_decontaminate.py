@@ -55,3 +55,10 @@ def test_odd_rows(spark):
         (4, 0, [], False), (4, 2, ["1"], True), (4, 2, ["1"], True), (None, 2, ["1"], True)]
     assert contamination(docs.limit(0), items).collect() == []
     assert [r.n_hit for r in contamination(docs, items.limit(0)).collect()] == [0] * 4
+
+
+def test_items_without_an_id(spark):
+    items = spark.createDataFrame([(None, "p q")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "p q r"), (2, "z")], "doc_id long, text string")
+    rows = contamination(docs, items).select("doc_id", "n_hit", "item_ids", "contaminated").collect()
+    assert sorted(map(tuple, rows)) == [(1, 2, [], True), (2, 0, [], False)]
