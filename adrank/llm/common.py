@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from adrank.session import work_dir
 
@@ -69,3 +70,20 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 def record(**fields: Column) -> Column:
     """A struct whose field names also hold inside lambdas, where aliases are lost."""
     return F.named_struct(*[part for name, value in fields.items() for part in (F.lit(name), value)])
+
+
+def number_rows(df: DataFrame, group: list[str], order: list[Column], name: str = "position") -> DataFrame:
+    """Number the rows of each group from 0, in ``order``; rows equal in it in any order.
+
+    Rows are dealt to tasks by ranges of (group, order), so a large group lies in several tasks.
+    Each numbers its own rows and adds how many of the group lie in the ranges before.
+    """
+    part = "_part"
+    dealt = materialize(df.repartitionByRange(*[F.asc_nulls_first(g) for g in group], *order)
+                        .withColumn(part, F.spark_partition_id()), "ordered")
+    earlier = Window.partitionBy(*group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    before = dealt.groupBy(part, *group).agg(F.count("*").alias("_rows")).select(
+        part, *group, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(part, *group).orderBy(*order)) - 1
+    return (join_by_key(dealt.withColumn(name, place), broadcast_if_small(before), [part, *group])
+            .withColumn(name, F.col(name) + F.col("_before")).drop(part, "_before"))

@@ -15,9 +15,11 @@ from adrank.llm import chat_format, pii, quality_classifier
 from adrank.llm.decontaminate import contamination
 from adrank.llm.html_text import extract_text
 from adrank.llm.jaccard_join import jaccard_join
+from adrank.llm.license_scan import license_notices
 from adrank.llm.line_dedup import delete_repeated_runs
 from adrank.llm.packing import pack_documents
 from adrank.llm.quality_rules import quality_verdicts
+from adrank.llm.resampling import importance_sample
 
 #: Documents with this remainder of the id's checksum are kept from training.
 HELD_OUT = 2
@@ -100,3 +102,17 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations for training and describe what their token ids decode to."""
     path = tokenizer("byte_bpe_50k.json")
     return chat_format.read_back(chat_format.format_turns(conversations, path), path)
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Which 5 % of the documents resemble the benchmark most, drawn at random by weight?"""
+    return importance_sample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents carry licence notices, and where?"""
+    return license_notices(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", F.size("base_starts").cast("long").alias("n_base"),
+        F.array_min("base_starts").cast("long").alias("first_word"),
+        F.array_max("base_starts").cast("long").alias("last_word"),
+        F.array_join("base_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
