@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrank import schemas
-from adrank.operators import (activity, approx, compare, counts, lookups, models, quality,
-                              rankings, scoring, stats)
-from adrank.plans import daily
+from adrank.operators import (activity, approx, compare, counts, evaluate, lookups, models, quality,
+                              rankings, repair, scoring, stats)
+from adrank.plans import corrections, daily
 from adrank.plans.publish import RankingTargets, read_rankings
 from adrank.session import work_dir
 from adrank.sources import lake
@@ -183,6 +183,24 @@ def migrate_published_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame
     return lake.read_partitioned(spark, path, schema).select(schemas.RANKINGS.fieldNames())
 
 
+def republish_after_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Advertiser-days whose ranking changed after their daily run, replaced in the published tables."""
+    t = Tables(spark, tables_dir)
+    targets = _targets(spark, "republish")
+    corrections.publish_first_rankings(t, targets)
+    return corrections.republish_changed(t, targets, work_dir(spark, "republish_staging"))
+
+
+def serve_latest_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers for each day from 2024-04-02 to 2024-05-11, from the latest earlier ranking."""
+    t = Tables(spark, tables_dir)
+    rows = corrections.latest_answers(t.published_top_ctr(), t.published_top_views(), t.advertiser_ids(),
+                                      dt.date(2024, 4, 2), dt.date(2024, 5, 11))
+    path = work_dir(spark, "serve_latest_rankings")
+    lake.write_partitioned(rows, path, partition_by=("served_on",))
+    return lake.read_partitioned(spark, path, rows.schema)
+
+
 # --- lookups and statistics ---------------------------------------------------
 
 def _recommendations(t: Tables, model: str) -> DataFrame:
@@ -268,6 +286,19 @@ def validate_product_views(spark: SparkSession, tables_dir: str) -> DataFrame:
                      "validate_product_views")
 
 
+def repair_event_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of both logs with day, type and advertiser spelling mended; what stays unusable is set aside."""
+    t = Tables(spark, tables_dir)
+    active = t.advertiser_ids()
+    rows = repair.mend(t.ads_views_raw(), active, "ads_views").unionByName(
+        repair.mend(t.product_views_raw(), active, "product_views"))
+    path = work_dir(spark, "repair_event_logs")
+    outcome = F.when(F.col("reason").isNull(), "mended").otherwise("quarantine")
+    lake.write_partitioned(rows.withColumn("outcome", outcome), path, partition_by=("outcome", "date"))
+    mended = lake.read_partitioned(spark, f"{path}/outcome=mended", rows.schema)
+    return mended.select("source", "advertiser_id", "product_id", "type", "date", "ingested_at")
+
+
 def dirty_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nulls and unusable values per column of both logs."""
     t = Tables(spark, tables_dir)
@@ -580,3 +611,30 @@ def ctr_drop_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product-days whose CTR fell below half of the previous seven days' CTR."""
     t = Tables(spark, tables_dir)
     return activity.ctr_drop_alerts(t.ads_views(), t.advertiser_ids())
+
+
+# --- how well rankings serve ------------------------------------------------------
+
+def backtest_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the next day's clicks each model's ranking covers, per advertiser and day."""
+    t = Tables(spark, tables_dir)
+    return evaluate.backtest(t.ads_views(), t.product_views(), t.advertiser_ids())
+
+
+def choose_ctr_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per advertiser, the clicks covered by CTR rankings over the last 1, 3, 7 and 14 days."""
+    t = Tables(spark, tables_dir)
+    return evaluate.compare_windows(t.ads_views(), t.advertiser_ids(), dt.date(2024, 5, 14), dt.date(2024, 5, 30))
+
+
+def recommendation_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each advertiser's catalog that a model ever recommends, and how evenly."""
+    t = Tables(spark, tables_dir)
+    return evaluate.breadth(t.ads_views(), t.product_views(), t.advertiser_ids())
+
+
+def ads_to_views_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of week-on-week changes in impressions with those in views 0 to 7 days later."""
+    t = Tables(spark, tables_dir)
+    return evaluate.lagged_correlation(t.ads_views(LOG_START, LOG_END), t.product_views(LOG_START, LOG_END),
+                                       t.advertiser_ids(), LOG_START, LOG_END)

@@ -11,13 +11,14 @@ after a partial failure simply repairs the affected days.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from adrank.functions.days import to_day
 
@@ -58,31 +59,41 @@ def replace_days(df: DataFrame, path: str, days: Iterable[dt.date | str], fmt: s
     """Make the ``date`` partitions of ``days`` in ``path`` hold exactly ``df``.
 
     ``df`` must only contain rows of ``days``.  The days that came out empty
-    have their partitions overwritten with no rows.  Finding them needs the
-    distinct days of ``df``: with ``cache`` (for small results that are
-    costly to compute, such as rankings) ``df`` is persisted so its plan runs
-    once; without it (for large row sets such as snapshots of raw events)
-    the days are found by a separate narrow query that reads only the
-    columns the day test needs, and nothing large is cached.  Returns the
-    empty days.
+    have their partitions overwritten with no rows.  With ``cache`` (for small
+    results that are costly to compute, such as rankings) ``df`` is persisted and its
+    days are found before the write.  Without it (for large row sets such as
+    snapshots of raw events) ``df`` is computed once, by the write itself; the
+    days that it filled are those with new files.  Returns the empty days.
     """
     wanted = sorted({to_day(d) for d in days})
     spark = df.sparkSession
-    data = df.persist(StorageLevel.MEMORY_AND_DISK) if cache else df
-    try:
-        present = {r[0] for r in data.select("date").distinct().collect()}
-        stray = present - set(wanted)
-        if stray:
-            raise ValueError(f"rows outside the requested days: {sorted(stray)[:5]}")
-        if present:
-            write_partitioned(data, path, ("date",), fmt, sort_by)
-        empty = [d for d in wanted if d not in present]
-        if empty:
-            clear_days(spark, path, empty, data.drop("date").schema, fmt)
-        return empty
-    finally:
-        if cache:
+    if cache:
+        data = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            present = {r[0] for r in data.select("date").distinct().collect()}
+            stray = present - set(wanted)
+            if stray:
+                raise ValueError(f"rows outside the requested days: {sorted(stray)[:5]}")
+            if present:
+                write_partitioned(data, path, ("date",), fmt, sort_by)
+        finally:
             data.unpersist()
+    else:
+        held = _files(spark, path, fmt)
+        inside = F.when(F.col("date").isin(wanted), F.col("date")).otherwise(
+            F.raise_error(F.lit("rows outside the requested days")))
+        write_partitioned(df.withColumn("date", inside), path, ("date",), fmt, sort_by)
+        written = {re.search(r"/date=([^/]+)/", file) for file in _files(spark, path, fmt) - held}
+        present = {to_day(day[1]) for day in written}
+    empty = [d for d in wanted if d not in present]
+    if empty:
+        clear_days(spark, path, empty, df.drop("date").schema, fmt)
+    return empty
+
+
+def _files(spark: SparkSession, path: str, fmt: str) -> set[str]:
+    """The data files of a dataset, from a listing; none if it is absent."""
+    return set(read_partitioned_or_empty(spark, path, StructType([StructField("date", DateType())]), fmt).inputFiles())
 
 
 def clear_days(spark: SparkSession, path: str, days: Iterable[dt.date | str],

@@ -112,10 +112,51 @@ def on_time_counts(raw: DataFrame, advertiser_ids: DataFrame,
         F.count_if(F.col("type") == CLICK).alias("clicks"))
 
 
+#: So many stored increments are merged into one, and so many of these into one of the next level.
+MERGE = 16
+
+
+def _folder(sink: str, level: int, number: int) -> str:
+    """Where batches ``number * MERGE ** level`` and following, ``MERGE ** level`` of them, are stored."""
+    return f"{sink}/level={level}/part={number}"
+
+
+def _folders(sink: str, last_batch: int) -> list[str]:
+    """The fewest folders that hold all batches up to ``last_batch``: below MERGE for each level."""
+    folders, level, left = [], 0, last_batch + 1
+    while left:
+        left, single = divmod(left, MERGE)
+        folders += [_folder(sink, level, left * MERGE + k) for k in range(single)]
+        level += 1
+    return folders
+
+
+def _read_folders(spark: SparkSession, sink: str, folders: list[str], counts: StructType) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], counts)
+    return spark.read.schema(counts).option("basePath", sink).parquet(*folders).select(counts.fieldNames())
+
+
 def _store_increments(batch: DataFrame, batch_id: int, advertiser_ids: DataFrame, sink: str,
                       allowance_days: int) -> None:
-    (on_time_counts(batch, advertiser_ids, allowance_days).write.mode("overwrite")
-     .partitionBy("date").parquet(f"{sink}/batch={batch_id}"))
+    """Store a batch's counts, and merge the increments of each level that it completes.
+
+    A replayed batch writes the same folders again.
+    """
+    counted = on_time_counts(batch, advertiser_ids, allowance_days)
+    counted.write.mode("overwrite").partitionBy("date").parquet(_folder(sink, 0, batch_id))
+    level, number = 1, batch_id + 1
+    while number % MERGE == 0:
+        number //= MERGE
+        parts = [_folder(sink, level - 1, number * MERGE - k) for k in range(MERGE, 0, -1)]
+        merged = _sum_counts(_read_folders(batch.sparkSession, sink, parts, counted.schema))
+        merged.write.mode("overwrite").partitionBy("date").parquet(_folder(sink, level, number - 1))
+        level += 1
+
+
+def _sum_counts(increments: DataFrame) -> DataFrame:
+    metrics = [c for c in increments.columns if c not in KEY]
+    return increments.groupBy(KEY).agg(*[F.sum(m).alias(m) for m in metrics])
 
 
 def count_on_time(raw_stream: DataFrame, advertiser_ids: DataFrame, sink: str, checkpoint: str,
@@ -128,33 +169,33 @@ def count_on_time(raw_stream: DataFrame, advertiser_ids: DataFrame, sink: str, c
     return _start(w, trigger)
 
 
-def _sum_increments(spark: SparkSession, sink: str, counts: StructType,
-                    last_batch: int | None = None, days: list | None = None) -> DataFrame:
-    """Counts per product-day over the stored batches, up to ``last_batch`` if given."""
-    stored = lake.read_partitioned_or_empty(
-        spark, sink, StructType([*counts.fields, StructField("batch", LongType())]))
-    if last_batch is not None:
-        stored = stored.where(F.col("batch") <= last_batch)
-    if days is not None:
-        stored = stored.where(F.col("date").isin(days))
-    metrics = [f.name for f in counts.fields if f.name not in KEY]
-    return stored.groupBy(KEY).agg(*[F.sum(m).alias(m) for m in metrics])
+def _last_batch(spark: SparkSession, sink: str) -> int:
+    """The last stored batch, from the names of the folders; -1 without any."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{sink}/level=0")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    stored = files.listStatus(path) if files.exists(path) else []
+    return max((int(s.getPath().getName().removeprefix("part=")) for s in stored), default=-1)
+
+
+def _all_counts(spark: SparkSession, sink: str, counts: StructType) -> DataFrame:
+    """Counts per product-day over all stored batches."""
+    return _sum_counts(_read_folders(spark, sink, _folders(sink, _last_batch(spark, sink)), counts))
 
 
 def read_ctr_counts(spark: SparkSession, sink: str) -> DataFrame:
     """Counted CTR table: products with an on-time impression, with their CTR."""
-    return _sum_increments(spark, sink, CTR_COUNTS).where("impressions >= 1").select(
+    return _all_counts(spark, sink, CTR_COUNTS).where("impressions >= 1").select(
         *KEY, "impressions", "clicks", ctr().alias("ctr"))
 
 
 def read_view_counts(spark: SparkSession, sink: str) -> DataFrame:
     """Counted views table."""
-    return _sum_increments(spark, sink, VIEW_COUNTS)
+    return _all_counts(spark, sink, VIEW_COUNTS)
 
 
 # --- daily rankings of closed days -----------------------------------------------
 
-PROGRESS = StructType([StructField("landed", LongType()), StructField("batch", LongType())])
+PROGRESS = StructType([StructField("landed", LongType())])
 
 
 def rank_closed_days(raw_stream: DataFrame, advertiser_ids: DataFrame, target: str,
@@ -163,7 +204,7 @@ def rank_closed_days(raw_stream: DataFrame, advertiser_ids: DataFrame, target: s
     """Rank each day once a row has landed after its deadline, and write its partition.
 
     A day is ranked again only if on-time rows of it arrive after that, out of
-    order.  Increments and the latest landing time of each batch are stored
+    order.  Increments and the latest landing time up to each batch are stored
     beside ``target``, so a replayed batch ranks the same days alike.
     """
     counts, progress = f"{target.rstrip('/')}-counts", f"{target.rstrip('/')}-progress"
@@ -179,20 +220,19 @@ def rank_closed_days(raw_stream: DataFrame, advertiser_ids: DataFrame, target: s
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         _store_increments(batch, batch_id, advertiser_ids, counts, allowance_days)
-        (batch.agg(F.unix_seconds(F.max("ingested_at")).alias("landed"))
+        earlier = [f"{progress}/batch={batch_id - 1}"] if batch_id else []
+        before = spark.read.schema(PROGRESS).parquet(*earlier).first()[0] if earlier else None
+        (batch.agg(F.greatest(F.unix_seconds(F.max("ingested_at")), F.lit(before).cast("long")).alias("landed"))
          .write.mode("overwrite").parquet(f"{progress}/batch={batch_id}"))
-        landed = lake.read_partitioned_or_empty(spark, progress, PROGRESS)
-        before, now = landed.agg(F.max(F.when(F.col("batch") < batch_id, F.col("landed"))),
-                                 F.max(F.when(F.col("batch") <= batch_id, F.col("landed")))).first()
+        now = spark.read.schema(PROGRESS).parquet(f"{progress}/batch={batch_id}").first()[0]
+        stored = _read_folders(spark, counts, _folders(counts, batch_id), schema)
+        own = _read_folders(spark, counts, [_folder(counts, 0, batch_id)], schema)
         deadline = (F.unix_date("date") + allowance_days + 1) * 86400
-        days = (lake.read_partitioned_or_empty(
-            spark, counts, StructType([StructField("date", DateType()), StructField("batch", LongType())]))
-            .where((F.col("batch") <= batch_id) & (deadline <= F.lit(now)))
-            .where((F.col("batch") == batch_id) | (deadline > F.lit(before)) | F.lit(before is None))
-            .select("date").distinct())
+        newly = stored.where((deadline > F.lit(before)) | F.lit(before is None))
+        days = newly.select("date").union(own.select("date")).where(deadline <= F.lit(now)).distinct()
         closed = [r[0] for r in days.collect()]
         if closed:
-            lake.replace_days(rank(_sum_increments(spark, counts, schema, batch_id, closed)), target, closed)
+            lake.replace_days(rank(_sum_counts(stored.where(F.col("date").isin(closed)))), target, closed)
 
     w = raw_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _start(w, trigger)
@@ -241,19 +281,20 @@ def upsert_summary(ads_stream: DataFrame, views_stream: DataFrame, advertiser_id
 
     Update mode hands each micro-batch the rows whose totals changed; they
     replace the stored rows of the same (date, advertiser) and every other
-    stored row of those days is kept.  The merged days are staged under the
-    batch id first, so replaying a batch gives the same table.
+    stored row of those days is kept.  The merged days are staged under the ids of the
+    query and the batch first, so replaying a batch gives the same table.
     """
     from adrank.plans.publish import upsert_advertiser_days
 
     updates = summary_updates(ads_stream, views_stream, advertiser_ids, retention)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         rows = batch.select(SUMMARY.fieldNames()).persist()
         table_schema = StructType([f for f in SUMMARY.fields if f.name != "date"]
                                   + [StructField("date", DateType())])
         upsert_advertiser_days(rows.select(table_schema.fieldNames()), target,
-                               f"{staging}/batch={batch_id}", table_schema)
+                               f"{staging}/{query_id}/batch={batch_id}", table_schema)
         rows.unpersist()
 
     w = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
