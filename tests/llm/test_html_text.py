@@ -1,6 +1,11 @@
 """Main-text extraction on small made-up pages."""
 
-from adrank.llm.html_text import extract_text
+import random
+import time
+
+import pytest
+
+from adrank.llm.html_text import Page, extract_text, main_text
 
 PROSE = "A sentence of the article that is long enough to count as prose, with a comma."
 
@@ -51,3 +56,43 @@ def test_odd_rows(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     assert sorted((r.text for r in extract_text(pages).collect())) == ["", "", "", "cut off", "no markup < at all"]
     assert extract_text(pages.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("names", [
+    "no-sidebar", "content has-sidebar", "post type-post category-social", "post tag-cookies", "comments-open",
+    "entry share-enabled", "sidebar", "widget"])
+@pytest.mark.parametrize("form", [
+    "<article class='{0}'><h1>Head</h1><p>{1}</p></article>", "<div class='{0}'><article><h1>Head</h1><p>{1}</p></article></div>",
+    "<div class='{0}'><h1>Head</h1><p>{1}</p></div>"])
+def test_names_do_not_hide_the_article(names, form):
+    around = f"<div class='comments'><p>{PROSE}</p><article><p>{PROSE * 4}</p></article></div><div class='menu'>Menu</div>"
+    assert main_text(Page(page(form.format(names, PROSE * 5), around)), []) == f"Head\n{PROSE * 5}"
+
+
+def test_text_in_several_containers_comes_whole(spark):
+    body = (f"<div class='top'><a href='/'>Site of many names</a> and more</div><div class='post'><h1>Head {{0}}</h1><div class='lead'>"
+            f"Lead {{0}}.</div><div class='text'><p>{PROSE}</p><p>{PROSE}</p></div></div>")
+    rows = [(k, "http://h/", page(body.format(k))) for k in range(5)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted(r.text for r in found) == [f"Head {k}\nLead {k}.\n{PROSE}\n{PROSE}" for k in range(5)]
+
+
+def test_every_word_of_a_made_up_article_is_kept_and_nothing_else():
+    rng = random.Random(2)
+    for _ in range(200):
+        expected, article = [], ""
+        for k in range(rng.randrange(1, 9)):
+            words = " ".join(rng.choice(["tea", "caf\u00e9", "&lt;x&gt;", "<b>bold</b>", "<a href='#'>link</a>"]) for _ in range(20))
+            article += rng.choice(["<p>{}</p>", "<p>{}", "<div class='part'>{}</div>", "<h2>{}</h2>", "<ul><li>{}</ul>"]).format(words)
+            expected.append(words.replace("<b>bold</b>", "bold").replace("<a href='#'>link</a>", "link")
+                            .replace("&lt;x&gt;", "<x>"))
+        assert main_text(Page(page(f"<article>{article}</article>")), []) == "\n".join(expected)
+
+
+def test_deep_and_long_pages_take_time_in_proportion():
+    started = time.monotonic()
+    deep = "<div>" * 10_000 + PROSE
+    assert main_text(Page(deep), []) == PROSE
+    spread = "".join(f"<div class='{'ab'[k % 2]}'></i>{PROSE}" for k in range(10_000))
+    assert main_text(Page(spread), [])
+    assert time.monotonic() - started < 5
