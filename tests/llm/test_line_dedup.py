@@ -58,3 +58,12 @@ def test_odd_rows(spark):
                 (3, "", "z", 0), (5, "q r s t u v", "k", 0), (5, "q r s t u v", "k", 0)]
     assert sorted(map(tuple, out.collect()), key=str) == sorted(expected, key=str)
     assert delete_repeated_runs(docs.limit(0)).collect() == []
+
+
+def test_a_text_of_very_many_lines(spark):
+    """100,000 lines, of which a passage stands at the beginning and at the end."""
+    passage = [f"shared line {k}" for k in range(20)]
+    text = "\n".join([*passage, *(f"own {k}" for k in range(100_000)), *passage])
+    docs = spark.createDataFrame([(1, text, 7)], "doc_id long, text string, at int")
+    row = delete_repeated_runs(docs).first()
+    assert row.deleted_lines == 20 and row.text == text[:text.rindex("\nshared line 0\n")] and row["at"] == 7
