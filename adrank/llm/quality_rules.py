@@ -1,9 +1,9 @@
 """Rules that tell usable prose from junk, with a language-model score.
 
-A document is scored by how much likelier its words are in trusted texts than
-in the whole corpus: the mean log ratio of two multinomials over hashed
-n-grams.  The n-grams of a text that trusted texts avoid, such as insults or
-stray marks, also tell: their evidence adds up, so that none of them has to be frequent.
+A document is scored by how much likelier its words are in trusted texts than in the whole corpus: log
+ratios of two multinomials over hashed n-grams.  The n-grams of a text that trusted texts avoid, such as insults
+or stray marks, also tell: their evidence adds up, so that none of them has to be frequent.  Both scores are
+normalised by the length of the text, since long texts hold more n-grams that trusted ones lack by chance.
 Every document gets a verdict by fixed thresholds.
 """
 
@@ -15,73 +15,78 @@ from pyspark.sql import functions as F
 from adrank.llm.common import bind, broadcast_if_small, materialize, record, split_words, text_hash
 
 WINDOW = 5
+#: N-grams are counted in so many buckets, however large the corpus is.
+BUCKETS = 1 << 18
+#: Evidence is compared with what a text of this many n-grams may hold by chance; shorter ones count as such.
+SHORT = 100
 
 
 def quality_verdicts(docs: DataFrame, trusted_ids: DataFrame, min_words: int = 10,
-                     max_repeat_percent: int = 20, width: int = 1, min_docs: int = 5,
-                     min_ratio: float = -0.3, avoided: float = -1.75,
+                     max_repeat_percent: int = 20, width: int = 1, min_docs: int = 5, min_ratio: float = -0.3, avoided: float = -1.75,
                      min_avoided_ratio: float = -3.0) -> DataFrame:
     """Judge every document.
 
-    ``trusted_ids`` (doc_id) names documents of known good quality.  For each n-gram of
-    ``width`` words, the documents that hold it are counted, over the trusted ones and over all of
-    ``docs``; n-grams in fewer than ``min_docs`` documents count as one.  Returns a row per
-    row of ``docs``: doc_id, text_hash, n_words, word_chars, n_symbols, n_dup_lines,
+    ``trusted_ids`` (doc_id) names documents of known good quality.  For each bucket of n-grams of ``width``
+    words, the documents that hold one are counted, over the trusted ones and over all of ``docs``; buckets in
+    fewer than ``min_docs`` documents are left out and have a ratio of 0.
+    Returns a row per row of ``docs``: doc_id, text_hash, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed (too few words, or too many in repeated five-word windows),
     log_ratio (the mean over the text's n-grams; 0 without any), avoided_ratio (the sum over its
-    different n-grams with a ratio below ``avoided``) and kept.  An n-gram falls below -1.75 when about
-    five trusted documents should hold it and none does; two such n-grams, or one that
-    twenty should hold, fall below a ``min_avoided_ratio`` of -3.  A null text counts as empty.
-    Without trusted texts nothing is rejected for its log ratios.
+    different buckets with a ratio below ``avoided``, divided by the length in hundreds of n-grams to the power of
+    0.6 where it is longer than that) and kept.  A bucket falls below -1.75 when about five trusted documents should hold
+    it and none does; two of them reject a text of 100 words, five one of 400 words.  A null text counts as empty, very
+    long texts are read whole, repeated rows each get a verdict, and an empty table gives none.
+    Other columns are ignored.  Without trusted texts nothing is rejected for its log ratios.
     """
-    grams = _grams(split_words(F.col("text")), width)
-    trusted = broadcast_if_small(trusted_ids.select("doc_id", F.lit(1).alias("trusted")).distinct())
-    found = (docs.select("doc_id", "text").join(trusted, "doc_id", "left")
-             .select("trusted", F.explode(F.array_distinct(grams)).alias("gram"))
-             .groupBy("gram").agg(F.count("*").alias("raw"), F.count("trusted").alias("target")))
-    own = F.col("raw") >= min_docs
-    tallies = materialize(
-        found.groupBy(F.when(own, F.col("gram")).alias("gram"))
-        .agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")), "ngrams")
-    totals = tallies.agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"),
-                         F.count("*").alias("grams")).first()
-    weight = F.lit(0.0)
-    if totals["target"]:
-        share = lambda name: (F.col(name) + 1) / (totals[name] + totals["grams"])
-        weight = F.log(share("target") / share("raw"))
-    weights = tallies.select("gram", weight.alias("weight"))
-    rare = weights.where("gram is null").first()
-    known = broadcast_if_small(weights.where("gram is not null"), 1_000_000)
-
-    measured = docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id",
-        text_hash(F.col("text")).alias("text_hash"), _measures(F.col("text")).alias("m"),
-        grams.alias("grams"))
-    either = F.when(F.col("gram").isNotNull(), F.coalesce("weight", F.lit(rare["weight"] if rare else 0.0)))
-    # Equal n-grams stand side by side, so that each counts once for what trusted texts avoid.
-    marked = bind(F.sort_array("grams"), lambda g: F.transform(g, lambda gram, k: record(
-        gram=gram, first=~F.get(g, k - 1).eqNullSafe(gram))))
-    scored = (measured.select("row", "doc_id", "text_hash", "m", F.explode_outer(marked).alias("g"))
-              .select("row", "doc_id", "text_hash", "m", "g.*")
-              .join(known, "gram", "left").groupBy("row", "doc_id", "text_hash", "m")
-              .agg(F.coalesce(F.avg(either), F.lit(0.0)).alias("log_ratio"),
-                   F.coalesce(F.sum(F.when(F.col("first") & (F.col("weight") < avoided), F.col("weight"))),
-                              F.lit(0.0)).alias("avoided_ratio")))
+    buckets = _buckets(split_words(F.col("text")), width)
+    weights = _weights(docs, trusted_ids, buckets, min_docs)
+    ratio = lambda bucket: F.lit(0.0) if weights is None else F.get(weights, bucket)
+    add = lambda values: F.aggregate(values, F.lit(0.0), lambda total, x: total + x)
+    length = F.greatest(F.size("buckets"), F.lit(1))
+    judged = docs.select(
+        "doc_id", text_hash(F.col("text")).alias("text_hash"), _measures(F.col("text")).alias("m"),
+        buckets.alias("buckets")).select(
+        "doc_id", "text_hash", "m.*", (add(F.transform("buckets", ratio)) / length).alias("log_ratio"),
+        (add(F.filter(F.transform(F.array_distinct("buckets"), ratio), lambda x: x < avoided))
+         / F.pow(F.greatest(length / SHORT, F.lit(1.0)), F.lit(0.6))).alias("avoided_ratio"))
     failed = ((F.col("n_words") < min_words)
               | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
-    return (scored.select("doc_id", "text_hash", "m.*", "log_ratio", "avoided_ratio")
-            .withColumn("base_failed", failed)
+    return (judged.withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_ratio)
                         & (F.col("avoided_ratio") >= min_avoided_ratio)))
 
 
-def _grams(words: Column, width: int) -> Column:
-    """The hash of every n-gram."""
+def _buckets(words: Column, width: int) -> Column:
+    """The bucket of every n-gram."""
+    bucket = lambda *gram: F.pmod(F.xxhash64(*gram), F.lit(BUCKETS)).cast("int")
     if width == 1:
-        return F.transform(words, lambda word: F.xxhash64(word))
+        return F.transform(words, lambda word: bucket(word))
     return bind(words, lambda w: F.transform(
         F.slice(w, 1, F.greatest(F.size(w) - width + 1, F.lit(0))),
-        lambda word, k: F.xxhash64(word, *[F.get(w, k + j) for j in range(1, width)])))
+        lambda word, k: bucket(word, *[F.get(w, k + j) for j in range(1, width)])))
+
+
+def _weights(docs: DataFrame, trusted_ids: DataFrame, buckets: Column, min_docs: int) -> Column | None:
+    """The log ratios of all buckets as one constant array, or None without trusted texts.
+
+    The array has the same size for every corpus, so looking a bucket up needs no join.
+    """
+    trusted = broadcast_if_small(trusted_ids.select("doc_id", F.lit(1).alias("trusted")).distinct())
+    counts = materialize(
+        docs.select("doc_id", "text").join(trusted, "doc_id", "left")
+        .select("trusted", F.explode(F.array_distinct(buckets)).alias("bucket"))
+        .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("target"))
+        .where(F.col("raw") >= min_docs), "buckets")
+    total = counts.agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"), F.count("*").alias("used")).first()
+    if not total["target"]:
+        return None
+    share = lambda name: (F.col(name) + 1) / (total[name] + total["used"])
+    every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"), F.lit(0.0).alias("weight"))
+    filled = (counts.select("bucket", F.log(share("target") / share("raw")).alias("weight")).union(every)
+              .groupBy("bucket").agg(F.round(F.sum("weight"), 6).alias("weight")))
+    ordered = F.sort_array(F.collect_list(F.struct("bucket", "weight"))).weight
+    text = filled.agg(F.array_join(ordered.cast("array<string>"), " ")).first()[0]
+    return F.split(F.lit(text), " ").cast("array<double>")
 
 
 def _measures(text: Column) -> Column:

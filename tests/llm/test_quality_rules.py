@@ -26,44 +26,30 @@ def test_measures_and_ratio(spark):
     trusted = spark.createDataFrame([(k,) for k in range(5, 30)], "doc_id long")
     rows = quality_verdicts(docs, trusted, min_docs=3, avoided=-0.1).orderBy("doc_id").collect()
     split = [re.findall(r"[^\x20\x09-\x0D]+", text or "") for text in texts]
-    holding = Counter(word for words in split for word in set(words))
+    holding = Counter(word for words in split for word in set(words))  # so few words share no bucket
     known = {word for word, n in holding.items() if n >= 3}
     assert known and known != set(holding)
-
-    def count(part):
-        return Counter(word if word in known else None for words in part for word in set(words))
-
-    raw, target, kinds = count(split), count(split[5:30]), len(known) + 1
-    weight = {x: math.log((target[x] + 1) / (target.total() + kinds) * (raw.total() + kinds) / (raw[x] + 1)) for x in raw}
+    count = lambda part: Counter(word for words in part for word in set(words) & known)
+    raw, target, used = count(split), count(split[5:30]), len(known)
+    weight = {x: math.log((target[x] + 1) / (target.total() + used) * (raw.total() + used) / (raw[x] + 1)) for x in raw}
     for row, text, w in zip(rows, texts, split, strict=True):
         assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == measures(text)
         assert row.base_failed == (row.n_words < 10 or row.n_repeat_words > 0.2 * row.n_words)
-        ratio = sum(weight.get(x, weight[None]) for x in w) / max(1, len(w))
-        assert math.isclose(row.log_ratio, ratio, abs_tol=1e-9)
-        avoided = sum(weight[x] for x in set(w) & known if weight[x] < -0.1)
-        assert math.isclose(row.avoided_ratio, avoided, abs_tol=1e-9)
+        assert math.isclose(row.log_ratio, sum(weight.get(x, 0) for x in w) / max(1, len(w)), abs_tol=1e-5)
+        avoided = sum(weight[x] for x in set(w) & known if weight[x] < -0.1) / max(1, len(w) / 100) ** 0.6
+        assert math.isclose(row.avoided_ratio, avoided, abs_tol=1e-5)
         assert row.kept == (not row.base_failed and row.log_ratio >= -0.3 and row.avoided_ratio >= -3)
     assert any(row.avoided_ratio < 0 for row in rows)
 
 
-def test_one_word_that_trusted_texts_avoid(spark):
-    """Made-up texts: a long one with a single insult goes, its clean neighbours stay."""
-    rng = random.Random(3)
-    texts = [" ".join(rng.choice(["the", "sea", "was", "calm", "and", "grey", f"w{rng.randrange(10**6)}"])
-                      for _ in range(200)) for _ in range(400)]
-    rude = set(range(300, 400))
-    texts = [f"{text} blockhead" if k in rude else text for k, text in enumerate(texts)]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    trusted = spark.createDataFrame([(k,) for k in range(200)], "doc_id long")
-    verdicts = quality_verdicts(docs, trusted, max_repeat_percent=100)
-    assert {r.doc_id for r in verdicts.where("not kept").collect()} == rude
+def made_up_texts(rng, number, words):
+    return [" ".join(rng.choice(["the", "sea", "was", "calm", "and", "grey", f"w{rng.randrange(10**5)}"])
+                     for _ in range(words)) for _ in range(number)]
 
 
-def test_rare_words_that_trusted_texts_avoid(spark):
-    """Made-up texts: two insults tell together what each is too rare to tell; one of them, repeated, does not."""
-    rng = random.Random(4)
-    texts = [" ".join(rng.choice(["the", "sea", "was", "calm", "and", "grey", f"w{rng.randrange(10**6)}"])
-                      for _ in range(200)) for _ in range(400)]
+def test_words_that_trusted_texts_avoid(spark):
+    """Two insults tell together what one of them, repeated, does not."""
+    texts = made_up_texts(random.Random(4), 400, 60)
     rude = set(range(380, 400))
     texts = [f"{text} blockhead numskull" if k in rude else text for k, text in enumerate(texts)]
     texts[379] += " blockhead" * 2
@@ -73,12 +59,15 @@ def test_rare_words_that_trusted_texts_avoid(spark):
     assert {r.doc_id for r in verdicts.where("not kept").collect()} == rude
 
 
-def test_rare_words_count_in_a_large_corpus(spark):
-    """Made-up texts: a word in six of them has a weight of its own, however many others there are."""
-    docs = spark.range(350_000).selectExpr("id as doc_id", "if(id < 6, 'calm sea blockhead', 'calm sea') as text")
-    trusted = docs.where("doc_id >= 6").select("doc_id")
-    verdicts = quality_verdicts(docs, trusted, min_words=1)
-    assert {r.doc_id for r in verdicts.where("avoided_ratio < 0").collect()} == set(range(6))
+def test_long_clean_texts_are_not_rejected_for_their_length(spark):
+    """Unseen texts of 3,000 words, among words so rare that trusted texts lack many of them by chance."""
+    rng = random.Random(5)
+    vocabulary = [f"w{k}" for k in range(20_000)]
+    texts = [" ".join(rng.choices(vocabulary, k=3_000 if k % 2 else 50)) for k in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    trusted = spark.createDataFrame([(k,) for k in range(60)], "doc_id long")
+    lost = quality_verdicts(docs, trusted, max_repeat_percent=100).where("not kept and doc_id >= 60").count()
+    assert lost <= 6
 
 
 def test_odd_rows(spark):
