@@ -38,7 +38,7 @@ def phrases(items: DataFrame, width: int) -> DataFrame:
 def phrase_matches(docs: DataFrame, items: DataFrame, width: int = 13, slop: int = 3) -> DataFrame:
     """Match documents against the phrases of test items.
 
-    Returns a row per row of ``docs``: doc_id, n_words, n_hit (words inside an
+    Returns a row per row of ``docs``: doc_id, text_hash, n_words, n_hit (words inside an
     exact occurrence of a phrase), item_ids (the items with such occurrences,
     as sorted strings) and near_item_ids (items with a phrase whose rarest
     terms stand within ``slop`` words of their places, exact ones included).
@@ -73,7 +73,7 @@ def phrase_matches(docs: DataFrame, items: DataFrame, width: int = 13, slop: int
     counted = docs.select(*KEYS, F.size(words(F.col("text"))).cast("long").alias("n_words"))
     none = F.array().cast("array<string>")
     return join_by_key(join_by_key(counted, hits, KEYS), near, KEYS).select(
-        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        "doc_id", F.col("_text_hash").alias("text_hash"), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("item_ids", none).alias("item_ids"),
         F.coalesce("near_item_ids", none).alias("near_item_ids"))
 

@@ -50,7 +50,7 @@ def least_overlap(size, percent: int):
 def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Link documents whose shingle sets are at least ``percent`` % similar.
 
-    Returns a row per row of ``docs``: doc_id, n_shingles, component_id (the
+    Returns a row per row of ``docs``: doc_id, text_hash, n_shingles, component_id (the
     smallest doc_id reachable over links, itself included) and n_links (the
     documents linked directly).  A null or empty text, or one of white space,
     has no shingles and no links.  Rows that repeat an id are documents of
@@ -77,8 +77,8 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
                 (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "sets")
     least = labelled.groupBy("root").agg(F.min("least").alias("component_id"))
     named = labelled.join(least, "root").select("set_id", "n_links", "component_id")
-    return sketches.drop("sketch", "text_hash").join(named, "set_id", "left").select(
-        "doc_id", "n_shingles",
+    return sketches.drop("sketch").join(named, "set_id", "left").select(
+        "doc_id", "text_hash", "n_shingles",
         F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
         .alias("component_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))

@@ -40,7 +40,7 @@ def _held_out() -> Column:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents share 85 % of their four-word shingles with others?"""
-    return jaccard_join(_table(spark, folder, "documents"), width=4, percent=85)
+    return jaccard_join(_table(spark, folder, "documents"), width=4, percent=85).drop("text_hash")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
