@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, folder), works on all documents that the one before it kept, and
 returns the next table of documents; the last returns packed sequences.  The stages' results are
 written to shared storage, so a stage never repeats the work of those before it.
+
+A document is known by its id and text, so rows that share an id have separate fates, and equal rows
+share theirs.  Rows without an id are judged like others.  Null and empty texts fail the quality rules.
 """
 
 from __future__ import annotations
@@ -22,16 +25,16 @@ from adrank.llm.quality_rules import quality_verdicts
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Drop the documents with an (id, text hash) in ``rejected``."""
+    """Drop the documents with a (doc_id, text_hash) in ``rejected``."""
     keyed = docs.withColumn("_text_hash", text_hash(F.col("text")))
-    marked = rejected.select("doc_id", "_text_hash", F.lit(True).alias("_rejected")).distinct()
+    marked = rejected.select("doc_id", F.col("text_hash").alias("_text_hash"), F.lit(True).alias("_rejected")).distinct()
     return join_by_key(keyed, marked, ["doc_id", "_text_hash"]).where("_rejected is null").select(docs.columns)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
     verdicts = quality_verdicts(docs, jobs.trusted_ids(spark, folder))
-    return _without(docs, verdicts.where("not kept").withColumnRenamed("text_hash", "_text_hash"))
+    return _without(docs, verdicts.where("not kept"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,15 +47,13 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near copies."""
     groups = jaccard_join(docs)
-    later = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, groups.where("not doc_id <=> component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that quote benchmark items."""
     found = contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    bad = found.where("contaminated").select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, found.where("contaminated"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
