@@ -39,16 +39,21 @@ def quality_verdicts(docs: DataFrame, trusted_ids: DataFrame, min_words: int = 1
     Other columns are ignored.  Without trusted texts nothing is rejected for its log ratios.
     """
     buckets = _buckets(split_words(F.col("text")), width)
-    weights = _weights(docs, trusted_ids, buckets, min_docs)
-    ratio = lambda bucket: F.lit(0.0) if weights is None else F.get(weights, bucket)
-    add = lambda values: F.aggregate(values, F.lit(0.0), lambda total, x: total + x)
-    length = F.greatest(F.size("buckets"), F.lit(1))
-    judged = docs.select(
-        "doc_id", text_hash(F.col("text")).alias("text_hash"), _measures(F.col("text")).alias("m"),
-        buckets.alias("buckets")).select(
-        "doc_id", "text_hash", "m.*", (add(F.transform("buckets", ratio)) / length).alias("log_ratio"),
-        (add(F.filter(F.transform(F.array_distinct("buckets"), ratio), lambda x: x < avoided))
-         / F.pow(F.greatest(length / SHORT, F.lit(1.0)), F.lit(0.6))).alias("avoided_ratio"))
+    weights = broadcast_if_small(_weights(docs, trusted_ids, buckets, min_docs))  # at most BUCKETS rows
+    # Equal buckets stand side by side, so that each counts once for what trusted texts avoid.
+    marked = bind(F.sort_array(buckets), lambda b: F.transform(b, lambda bucket, k: record(
+        bucket=bucket, first=~F.get(b, k - 1).eqNullSafe(bucket))))
+    document = ["row", "doc_id", "text_hash", "m"]
+    length = F.greatest(F.count("bucket"), F.lit(1))
+    shunned = F.sum(F.when(F.col("first") & (F.col("weight") < avoided), F.col("weight")))
+    judged = (docs.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", text_hash(F.col("text")).alias("text_hash"),
+        _measures(F.col("text")).alias("m"), marked.alias("marked"))
+        .select(*document, F.explode_outer("marked").alias("b")).select(*document, "b.*").join(weights, "bucket", "left").groupBy(*document)
+        .agg((F.coalesce(F.sum("weight"), F.lit(0.0)) / length).alias("log_ratio"),
+             (F.coalesce(shunned, F.lit(0.0)) / F.pow(F.greatest(length / SHORT, F.lit(1.0)), F.lit(0.6)))
+             .alias("avoided_ratio"))
+        .select("doc_id", "text_hash", "m.*", "log_ratio", "avoided_ratio"))
     failed = ((F.col("n_words") < min_words)
               | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
     return (judged.withColumn("base_failed", failed)
@@ -66,11 +71,8 @@ def _buckets(words: Column, width: int) -> Column:
         lambda word, k: bucket(word, *[F.get(w, k + j) for j in range(1, width)])))
 
 
-def _weights(docs: DataFrame, trusted_ids: DataFrame, buckets: Column, min_docs: int) -> Column | None:
-    """The log ratios of all buckets as one constant array, or None without trusted texts.
-
-    The array has the same size for every corpus, so looking a bucket up needs no join.
-    """
+def _weights(docs: DataFrame, trusted_ids: DataFrame, buckets: Column, min_docs: int) -> DataFrame:
+    """The log ratio of every bucket that is not left out: bucket, weight.  No rows without trusted texts."""
     trusted = broadcast_if_small(trusted_ids.select("doc_id", F.lit(1).alias("trusted")).distinct())
     counts = materialize(
         docs.select("doc_id", "text").join(trusted, "doc_id", "left")
@@ -78,15 +80,9 @@ def _weights(docs: DataFrame, trusted_ids: DataFrame, buckets: Column, min_docs:
         .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("target"))
         .where(F.col("raw") >= min_docs), "buckets")
     total = counts.agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"), F.count("*").alias("used")).first()
-    if not total["target"]:
-        return None
-    share = lambda name: (F.col(name) + 1) / (total[name] + total["used"])
-    every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"), F.lit(0.0).alias("weight"))
-    filled = (counts.select("bucket", F.log(share("target") / share("raw")).alias("weight")).union(every)
-              .groupBy("bucket").agg(F.round(F.sum("weight"), 6).alias("weight")))
-    ordered = F.sort_array(F.collect_list(F.struct("bucket", "weight"))).weight
-    text = filled.agg(F.array_join(ordered.cast("array<string>"), " ")).first()[0]
-    return F.split(F.lit(text), " ").cast("array<double>")
+    share = lambda name: (F.col(name) + 1) / ((total[name] or 0) + total["used"])
+    return counts.where(F.lit(bool(total["target"]))).select(
+        "bucket", F.log(share("target") / share("raw")).alias("weight"))
 
 
 def _measures(text: Column) -> Column:
