@@ -34,7 +34,7 @@ def test_equals_brute_force(spark):
     docs = [(k, pick(rng.randrange(0, 60))) for k in range(40)] + [(40, None), (41, ""), (42, items[4][1])]
     found = phrase_matches(spark.createDataFrame(docs, "doc_id long, text string").repartition(3),
                            spark.createDataFrame(items, "item_id long, text string"), width=4)
-    rows = [tuple(r)[:4] for r in found.orderBy("doc_id").collect()]
+    rows = [tuple(r)[:4] for r in found.drop("text_hash").orderBy("doc_id").collect()]
     assert rows == brute_force(docs, items, 4)
 
 

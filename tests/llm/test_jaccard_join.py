@@ -53,14 +53,14 @@ def test_equals_brute_force(spark, monkeypatch, width, percent, slice_size):
         monkeypatch.setattr(jj, "MAX_SLICE_SHINGLES", 4 * slice_size)
     rows = made_up_rows(width)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    found = sorted(map(tuple, jj.jaccard_join(docs, width, percent).collect()))
+    found = sorted(map(tuple, jj.jaccard_join(docs, width, percent).drop("text_hash").collect()))
     assert found == brute_force(rows, width, percent)
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(7, "a b c d e f", 1), (7, "a b c d e f", 1), (None, "a b c d e f", 2), (9, "x", 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, set_id int")
-    found = sorted(map(tuple, jj.jaccard_join(docs).collect()), key=str)
+    found = sorted(map(tuple, jj.jaccard_join(docs).drop("text_hash").collect()), key=str)
     assert found == sorted([(7, 2, 7, 2), (7, 2, 7, 2), (None, 2, 7, 2), (9, 1, 9, 0)], key=str)
 
 
