@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from adrank.llm.common import bind, broadcast_if_small, join_by_key, materialize, record, text_hash
+from adrank.llm.common import bind, broadcast_if_small, join_by_key, materialize, record, running, text_hash
 
 KINDS = ("email", "ip", "card", "phone")
 KEYS = ["doc_id", "_text_hash"]
@@ -29,6 +29,8 @@ _NUMBER = r"(?![0-9._-]*+[A-Za-z])[0-9](?:[0-9._-]*[0-9])?+"
 _BRACKETED = r"[(\[][0-9]++[)\]][\x20.-]?"
 _GROUPS = (rf"(?<![A-Za-z0-9])(?<![0-9][._-])(?:{_BRACKETED})?+{_NUMBER}"
            rf"(?:(?:[\x20.-]?{_BRACKETED}|\x20){_NUMBER})*+")
+#: Texts are cut into pieces of so many characters to look up what stands before a mention.
+PAGE = 1024
 _BYTE = r"^0*+(?:[0-9]{0,2}|1[0-9][0-9]|2[0-4][0-9]|25[0-5])$"
 
 
@@ -41,13 +43,13 @@ def find_identifiers(docs: DataFrame, min_seeds: int = 5, confidence: float = 0.
     also those learnt: tokens, or groups of digits such as (555) 123-4567, with
     ``min_digits`` digits or more after patterns that
     at least ``min_seeds`` different known values follow and whose reliability reaches
-    ``confidence``.  Null and empty texts have none.  Rows equal in id and text get equal results.
+    ``confidence``.  Null and empty texts have none; long ones are read whole, in time proportional to their length.  Rows equal in id and text get equal results.
     """
     docs = docs.select("doc_id", text_hash(F.col("text")).alias("_text_hash"),
                        F.coalesce("text", F.lit("")).alias("text"))
     mentions = materialize(
-        docs.where(F.col("text").rlike("[0-9@]")).dropDuplicates(KEYS)
-        .select(*KEYS, F.explode(_mentions(F.col("text"), min_digits)).alias("m")).select(*KEYS, "m.*"), "mentions")
+        _mentions(docs.where(F.col("text").rlike("[0-9@]")).dropDuplicates(KEYS), min_digits)
+        .select(*KEYS, F.explode("mentions").alias("m")).select(*KEYS, "m.*"), "mentions")
     learnt = _bootstrap(mentions, min_seeds, confidence)
     span = F.struct("start", "rank", "end", "kind")
     base = mentions.where("kind is not null")
@@ -68,21 +70,40 @@ def span_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """All matches with their offsets, which follow from the lengths of the text between them."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+def _matches(text: Column, patterns: list[tuple[Column, str]]) -> Column:
+    """For each pattern, all matches with their offsets, which follow from the lengths of the text between them.
 
-    def place(values: Column) -> Column:
-        parts = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(values)), values,
-                           lambda gap, value: record(gap=F.length(gap), value=value))
-        start = record(at=F.lit(0), done=F.array().cast("array<struct<start:int,end:int,value:string>>"))
-        return F.aggregate(parts, start, lambda a, p: record(
-            at=a.at + p.gap + F.length(p.value),
-            done=F.concat(a.done, F.array(record(start=a.at + p.gap, end=a.at + p.gap + F.length(p.value),
-                                                 value=p.value)))), lambda a: a.done)
+    Each comes with a test that a text must pass to have any.
+    """
+    found = F.array(*[record(
+        values=F.when(possible, F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).otherwise(F.array().cast("array<string>")),
+        gaps=F.when(possible, F.transform(F.split(text, pattern, -1), F.length)).otherwise(F.array().cast("array<int>")))
+        for possible, pattern in patterns])
+
+    def place(f: Column) -> Column:
+        lengths = F.zip_with(F.slice(f.gaps, 1, F.size(f.values)), f.values, lambda gap, value: gap + F.length(value))
+        ends = running(lengths, lambda before, length: F.coalesce(before, F.lit(0)) + length)
+        return F.zip_with(ends, f.values, lambda end, value: record(start=end - F.length(value), end=end, value=value))
+
+    return F.transform(found, place)
+
+
+def _free(found: Column, taken: Column) -> Column:
+    """Those of ``found``, which do not overlap each other, that overlap none of ``taken``.
+
+    With all of them in order of their starts, only two can overlap one that was found: the one before it that
+    reaches furthest, and the next.
+    """
+    place = lambda m, k: record(start=m.start, found=k, end=m.end)
+    spans = F.sort_array(F.concat(F.transform(taken, lambda m: place(m, F.lit(-1))), F.transform(found, place)))
+
+    def clear(ordered: Column) -> Column:
+        reach = running(F.transform(ordered, lambda m: F.when(m.found < 0, m.end).otherwise(0)), F.greatest)
+        return bind(reach, lambda r: F.filter(ordered, lambda m, k: (m.found >= 0) & (F.get(r, k) <= m.start) & ~F.coalesce(
+            (F.get(ordered, k + 1).found < 0) & (F.get(ordered, k + 1).start < m.end), F.lit(False))))
 
-    return bind(found, lambda values: F.when(F.size(values) > 0, place(values)).otherwise(
-        F.array().cast("array<struct<start:int,end:int,value:string>>")))
+    kept = bind(spans, lambda ordered: F.transform(clear(ordered), lambda m: F.get(found, m.found)))
+    return F.when((F.size(found) > 0) & (F.size(taken) > 0), kept).otherwise(found)
 
 
 def _digits(value: Column) -> Column:
@@ -97,8 +118,9 @@ def _luhn(value: Column) -> Column:
     return total % 10 == 0
 
 
-def _mentions(text: Column, min_digits: int) -> Column:
-    """Seeds and other tokens that may be identifiers, each with the two words before it."""
+def _mentions(docs: DataFrame, min_digits: int) -> DataFrame:
+    """Add ``mentions``: seeds and other tokens that may be identifiers, each with the two words before it."""
+    text = F.col("text")
     length = lambda m: F.length(_digits(m.value))
     checks = {
         "email": (F.contains(text, F.lit("@")), _EMAIL, lambda m: F.lit(True)),
@@ -108,21 +130,31 @@ def _mentions(text: Column, min_digits: int) -> Column:
                  lambda m: length(m).between(14, 19) & _luhn(m.value)),
         "phone": (F.contains(text, F.lit("+")), _PHONE, lambda m: length(m).between(10, 15)),
     }
-    empty = F.array().cast("array<struct<start:int,end:int,value:string,rank:int,kind:string>>")
     named = lambda spans, rank, kind: F.transform(spans, lambda m: record(
         start=m.start, end=m.end, value=m.value, rank=F.lit(rank).cast("int"), kind=F.lit(kind).cast("string")))
-    seeds = F.concat(*[F.when(possible, named(F.filter(_matches(text, pattern), check), rank, kind)).otherwise(empty)
-                       for rank, (kind, (possible, pattern, check)) in enumerate(checks.items())])
-    candidates = lambda pattern: named(F.filter(_matches(text, pattern), lambda m: length(m) >= min_digits), None, None)
-    groups = F.when(text.rlike(r"[0-9][\x20.()\[\]-]{1,3}[0-9]"), candidates(_GROUPS)).otherwise(empty)
-    free = lambda found, taken: F.filter(found, lambda m: ~F.exists(taken, lambda b: (b.start < m.end) & (m.start < b.end)))
+    matches = _matches(text, [(possible, pattern) for possible, pattern, _ in checks.values()] + [
+        (text.rlike(r"[0-9][\x20.()\[\]-]{1,3}[0-9]"), _GROUPS), (text.rlike("[0-9]"), _TOKEN)])
+    seeds = F.concat(*[named(F.filter(F.col("matches")[rank], check), rank, kind)
+                       for rank, (kind, (_, _, check)) in enumerate(checks.items())])
+    candidates = lambda place: named(F.filter(F.col("matches")[place], lambda m: length(m) >= min_digits), None, None)
     # Where a run of groups touches a seed, its tokens still count one by one.
-    add = lambda taken, found: bind(taken, lambda t: F.concat(t, free(found, t)))
-    before = lambda m: F.regexp_extract(
-        F.substr(text, F.greatest(m.start - 63, F.lit(1)), F.least(m.start, F.lit(64))), r"(\S+\s+\S+)\s*$", 1)
-    pattern = lambda m: F.regexp_replace(F.regexp_replace(F.lower(before(m)), "[0-9]", "0"), r"\s+", " ")
-    return bind(add(add(seeds, groups), candidates(_TOKEN)), lambda found: F.transform(found, lambda m: record(
-        start=m.start, end=m.end, value=m.value, rank=m.rank, kind=m.kind, pattern=pattern(m))))
+    add = lambda taken, found: bind(F.col(taken), lambda t: F.concat(t, bind(F.col(found), lambda f: _free(f, t))))
+    # Counting from the start of the text for each mention would take time with the square of its length.
+    pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0))
+
+    def pattern(pages: Column, m: Column) -> Column:
+        page = F.greatest(F.floor(m.start / PAGE).cast("int") - 1, F.lit(0))
+        near = F.concat(F.get(pages, page), F.coalesce(F.get(pages, page + 1), F.lit("")))
+        end = m.start - page * PAGE
+        before = F.regexp_extract(F.substr(near, F.greatest(end - 63, F.lit(1)), F.least(end, F.lit(64))), r"(\S+\s+\S+)\s*$", 1)
+        return F.regexp_replace(F.regexp_replace(F.lower(before), "[0-9]", "0"), r"\s+", " ")
+
+    # One column after the other: as a single expression, this is nested too deeply to be analysed.
+    return (docs.withColumn("matches", matches).withColumn("seeds", seeds)
+            .withColumn("groups", candidates(len(KINDS))).withColumn("tokens", candidates(len(KINDS) + 1))
+            .withColumn("taken", add("seeds", "groups")).withColumn("found", add("taken", "tokens"))
+            .withColumn("mentions", bind(pages, lambda p: F.transform("found", lambda m: record(
+                start=m.start, end=m.end, value=m.value, rank=m.rank, kind=m.kind, pattern=pattern(p, m))))))
 
 
 def _bootstrap(mentions: DataFrame, min_seeds: int, confidence: float) -> DataFrame:
