@@ -67,22 +67,6 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def running(values: Column, merge: Callable[[Column, Column], Column], block: int = 128) -> Column:
-    """For each of an array of ints, the ``merge`` of it and all before it; ``merge`` gets null before the first.
-
-    An array is copied whenever an item is added to it, so the values go in blocks.
-    """
-    last = lambda items: F.get(items, F.size(items) - 1)
-    fold = lambda items: F.aggregate(items, F.array().cast("array<int>"), lambda done, value: F.concat(
-        done, F.array(merge(last(done), value))))
-    in_blocks = lambda items: F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(items) - 1, F.lit(0)), F.lit(block)),
-        lambda at: fold(F.slice(items, at + 1, F.lit(block))))
-    return bind(bind(values, in_blocks), lambda blocks: bind(
-        fold(F.transform(blocks, last)), lambda totals: F.flatten(F.transform(
-            blocks, lambda items, k: F.transform(items, lambda value: merge(F.get(totals, k - 1), value))))))
-
-
 def record(**fields: Column) -> Column:
     """A struct whose field names also hold inside lambdas, where aliases are lost."""
     return F.named_struct(*[part for name, value in fields.items() for part in (F.lit(name), value)])

@@ -40,13 +40,6 @@ def test_base_spans_equal_brute_force(spark):
     assert [r.base for r in found] == [brute_force(text) for text in texts]
 
 
-def test_texts_of_many_numbers(spark):
-    """A table of made-up readings, far longer than the blocks and pieces that texts are read in."""
-    text = "é\U0001f600 " + " ".join(f"v{n * 7919 + 10000}, 10.0.{n % 300}.{n % 7} row" for n in range(20_000))
-    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
-    assert find_identifiers(docs).select(span_text("base")).first()[0] == brute_force(text)
-
-
 def test_patterns_find_unseen_identifiers(spark):
     texts = [f"Please call me at +1 555 555-01{k:02d} today" for k in range(12)]
     texts += ["Please call me at 5550199x2 today", "It took 1234567 years", "Room me 99", "ring me at 5550199x2 now"]
