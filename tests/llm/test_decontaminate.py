@@ -3,6 +3,7 @@
 import random
 import re
 
+from adrank.llm.common import join_few
 from adrank.llm.decontaminate import contamination, phrase_matches
 
 
@@ -62,3 +63,14 @@ def test_items_without_an_id(spark):
     docs = spark.createDataFrame([(1, "p q r"), (2, "z")], "doc_id long, text string")
     rows = contamination(docs, items).select("doc_id", "n_hit", "item_ids", "contaminated").collect()
     assert sorted(map(tuple, rows)) == [(1, 2, [], True), (2, 0, [], False)]
+
+
+def test_wide_rows_are_joined_without_a_broadcast(spark, capsys):
+    docs = spark.createDataFrame([(1, "x"), (None, "y"), (3, "z")], "doc_id long, text string")
+    rows = spark.createDataFrame([(1, ["a"] * 50), (None, ["b"] * 50)], "doc_id long, possible array<string>")
+    joined = join_few(docs, rows, ["doc_id"])
+    capsys.readouterr()
+    joined.explain()
+    steps = capsys.readouterr().out
+    assert "SortMergeJoin" in steps and steps.count("BroadcastExchange") == 1  # hashes of the keys
+    assert sorted((r.text, r.possible[0]) for r in joined.collect()) == [("x", "a"), ("y", "b")]
