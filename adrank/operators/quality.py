@@ -45,11 +45,10 @@ def quarantined(raw: DataFrame, has_type: bool = True) -> DataFrame:
 
 
 def validation_split_rows(raw: DataFrame, has_type: bool = True) -> DataFrame:
-    """One table for a single-pass split write, partitioned later by ``outcome``.
+    """One table for a split write, a folder for each ``outcome``.
 
     Clean rows carry the typed ``date``; quarantined rows keep the stored
-    text in ``date_text`` and their ``reason``.  Writing it once, partitioned
-    by ``outcome``, yields the clean and the quarantine tables from one scan.
+    text in ``date_text`` and their ``reason``.
     """
     v = with_outcome(raw, has_type)
     clean = F.col("outcome") == "clean"
@@ -59,6 +58,17 @@ def validation_split_rows(raw: DataFrame, has_type: bool = True) -> DataFrame:
                     "outcome")
 
 
+def write_split(split: DataFrame, path: str, part: str = "") -> None:
+    """Write ``validation_split_rows`` as the tables ``outcome=clean`` and ``outcome=quarantine`` of ``path``.
+
+    Each is written by a filtered pass of its own, so that no task has to sort its rows by outcome.
+    ``part`` names a folder inside both that the rows replace.
+    """
+    for outcome in ("clean", "quarantine"):
+        (split.where(F.col("outcome") == outcome).drop("outcome")
+         .write.mode("overwrite").parquet("/".join(filter(None, [path, f"outcome={outcome}", part]))))
+
+
 def dirty_value_profile(raw: DataFrame, source: str) -> DataFrame:
     """(source, column_name, problem, rows) for every count of at least one.
 
