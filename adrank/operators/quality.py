@@ -94,9 +94,12 @@ def dirty_value_profile(raw: DataFrame, source: str) -> DataFrame:
 
 
 def duplicate_events(raw: DataFrame) -> DataFrame:
-    """Rows stored more than once (all columns equal, null equal to null) with copies."""
+    """Rows stored more than once (all columns equal, null equal to null) with copies.
+
+    Nearly all rows differ, so counting before the shuffle would only fill each task's memory.
+    """
     cols = raw.columns
-    return (raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    return (raw.repartition(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 
