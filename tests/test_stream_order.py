@@ -1,6 +1,9 @@
 """Streams over folder tables, rows out of order and days still open, on hand-built events."""
 
 import datetime as dt
+import re
+
+import pytest
 
 from adrank import jobs, schemas
 from adrank.plans.publish import upsert_advertiser_days
@@ -74,3 +77,22 @@ def test_csv_keeps_padding_empty_text_and_microseconds(spark, scratch):
     lake.write_partitioned(table, f"{scratch}/csv", fmt="csv")
     back = lake.read_partitioned(spark, f"{scratch}/csv", schemas.PRODUCT_VIEWS_PART, "csv")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, table.collect()), key=str)
+
+
+@pytest.mark.parametrize("job", [jobs.stream_ingest_ads_views, jobs.stream_ingest_product_views])
+def test_landing_opens_day_files_in_order_of_arrival(spark, scratch, job):
+    """A task that sorted its rows by day would open the earlier day's file first."""
+    days = ["2024-05-08", "2024-05-07", "2024-05-08"]
+    landed = dt.datetime(2024, 5, 8, 9)
+    for name, rows, schema in (("ads_views", [("a", "p", "click", d, landed) for d in days], schemas.ADS_VIEWS_RAW),
+                               ("product_views", [("a", "p", d, landed) for d in days], schemas.PRODUCT_VIEWS_RAW),
+                               ("advertiser_ids", [("a",)], "advertiser_id string")):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/{name}.parquet")
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    out = job(spark, scratch)
+    assert sorted(str(r.date) for r in out.collect()) == sorted(days)
+    table = out.inputFiles()[0].split("/date=")[0].removeprefix("file://")
+    with open(f"{table}/_spark_metadata/0") as log:
+        assert re.findall(r"/date=([^/]+)/", log.read()) == ["2024-05-08", "2024-05-07"]
+    assert spark.conf.get(setting) == before
